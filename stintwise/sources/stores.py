@@ -71,7 +71,8 @@ def refresh_features(spark: SparkSession, lap_timings: DataFrame,
     selected = [r["race_id"] for r in todo.collect()]
     if not selected:
         return spark.createDataFrame([], compute(lap_timings.limit(0)).schema)
-    laps = lap_timings.join(todo, "race_id", "left_semi")
+    # Filter on the collected ids, so the write does not read the store it replaces.
+    laps = lap_timings.where(F.col("race_id").isin(*selected))
     rows = compute(laps)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("season", "race_id").parquet(store))
