@@ -31,13 +31,19 @@ def _interpolate(n: Column, lo_val: Column, hi_val: Column, p: float) -> Column:
 
 def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
                       by: Sequence[str] = (), names: Sequence[str] | None = None,
-                      accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                      accuracy: int = DEFAULT_ACCURACY, few_groups: bool = True) -> DataFrame:
     """Exact linear-interpolated quantiles of ``value`` per group of ``by``.
 
     Returns one row per group (one row overall when ``by`` is empty) with the
     count ``n`` of non-null values and one column per probability, named by
     ``names`` (default ``q0, q1, ...``). Groups without non-null values get
     nulls. Nulls and NaN are ignored.
+
+    ``few_groups`` states that the groups come from a small dimension (whole
+    table, circuits, columns): the per-group bracket bounds are then
+    broadcast, so rows are tagged inside their own tasks and a group holding
+    a large share of the rows never lands in one join partition. Pass False
+    for groups that grow with the data; the bounds are then joined by key.
     """
     names = list(names or [f"q{i}" for i in range(len(probs))])
     keys = list(by) or ["_all"]
@@ -64,9 +70,7 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
         a = F.when(F.lit(lows[i]) <= 0, F.col("_min")).otherwise(F.col("_b")[i])
         b = F.when(F.lit(highs[i]) >= 1, F.col("_max")).otherwise(F.col("_b")[k + i])
         bracket_bounds = bounds.select(*keys, "n", a.alias("_a"), b.alias("_bb"))
-        if not by:
-            # One row: broadcasting it is bounded and avoids routing every row
-            # through a single join partition.
+        if few_groups or not by:
             bracket_bounds = F.broadcast(bracket_bounds)
         tagged = (rows.join(bracket_bounds, keys)
                   .where(F.col("_x") <= F.col("_bb"))
