@@ -6,7 +6,8 @@ operator here is exact with bounded memory: an approximate sketch
 (``percentile_approx`` with rank error ``1/accuracy``) brackets each wanted
 rank, rows below the bracket are only counted, and just the bracket values
 are ranked with a cumulative window. The bracket holds about
-``6 * n / accuracy`` values per group, whatever the group size.
+``6 * n / accuracy`` values per group (the whole group when it has at most
+``10 * accuracy`` values), whatever the group size.
 
 The result is interpolated linearly between the two values around rank
 ``(n - 1) * p``, as Spark's ``percentile`` and pandas' ``quantile`` do.
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
+SMALL_GROUP_FACTOR = 10
 
 
 def _interpolate(n: Column, lo_val: Column, hi_val: Column, p: float) -> Column:
@@ -66,9 +68,13 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
 
     k = len(probs)
     result = bounds.select(*keys, "n")
+    # Up to SMALL_GROUP values the whole range is the bracket; above it the
+    # margin of 3/accuracy is at least 30 ranks, far wider than the sketch
+    # error (n/accuracy ranks) plus the one-rank step between definitions.
+    small = F.col("n") <= SMALL_GROUP_FACTOR * accuracy
     for i, p in enumerate(probs):
-        a = F.when(F.lit(lows[i]) <= 0, F.col("_min")).otherwise(F.col("_b")[i])
-        b = F.when(F.lit(highs[i]) >= 1, F.col("_max")).otherwise(F.col("_b")[k + i])
+        a = F.when(small | (F.lit(lows[i]) <= 0), F.col("_min")).otherwise(F.col("_b")[i])
+        b = F.when(small | (F.lit(highs[i]) >= 1), F.col("_max")).otherwise(F.col("_b")[k + i])
         bracket_bounds = bounds.select(*keys, "n", a.alias("_a"), b.alias("_bb"))
         if few_groups or not by:
             bracket_bounds = F.broadcast(bracket_bounds)

@@ -56,3 +56,12 @@ def assert_same(df, root: str, sql: str, digits: int = 6):
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert g == w, (g, w)
+
+
+def bind(name: str, inner: str, outer: str) -> str:
+    """``outer`` with ``inner`` bound as the CTE ``name`` (merging a leading WITH)."""
+    body = "\n".join(line for line in outer.splitlines() if not line.startswith("--")).lstrip()
+    head = f"WITH {name} AS (\n{inner}\n)"
+    if body[:5].upper() == "WITH ":
+        return head + ",\n" + body[5:]
+    return head + "\n" + body

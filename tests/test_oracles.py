@@ -7,7 +7,7 @@ import pytest
 import stintwise
 from stintwise.jobs import io, quality, race, results, state
 from stintwise.jobs import features
-from tests.oracle import assert_same
+from tests.oracle import assert_same, bind
 
 PKG = os.path.dirname(stintwise.__file__)
 
@@ -37,6 +37,22 @@ def test_job_matches_sql(spark, data_dir, name, job, rel, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_race_totals_matches_sql(spark, data_dir, scale):
     root = os.path.join(data_dir, scale)
-    query = ("WITH state_vectors AS (" + sql("operators/state_vectors.sql") + ")\n"
-             + sql("operators/race_totals.sql"))
+    query = bind("state_vectors", sql("operators/state_vectors.sql"),
+                 sql("operators/race_totals.sql"))
     assert_same(race.race_totals(spark, root), root, query)
+
+
+def lap_features_sql():
+    return bind("clean", sql("operators/clean_laps.sql"), sql("operators/lap_features.sql"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_clean_laps_matches_sql(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(features.clean_laps(spark, root), root, sql("operators/clean_laps.sql"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_lap_features_match_sql(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(features.lap_features(spark, root), root, lap_features_sql())

@@ -25,6 +25,16 @@ def test_exact_percentiles_match_numpy(spark):
     assert abs(exact_percentiles(df, "x", [0.33], accuracy=50).first()["q0"] - spark_exact) < 1e-9
 
 
+def test_exact_percentiles_small_and_large_groups(spark):
+    rng = np.random.default_rng(3)
+    for n, acc in [(804, 10000), (803, 10000), (7, 10000), (20000, 100)]:
+        vals = rng.normal(70, 5, n)
+        df = spark.createDataFrame([(float(v),) for v in vals], "x double")
+        row = exact_percentiles(df, "x", [0.33, 0.66, 0.5], accuracy=acc).first()
+        for i, p in enumerate([0.33, 0.66, 0.5]):
+            assert abs(row[f"q{i}"] - np.quantile(vals, p)) < 1e-9, (n, p)
+
+
 def test_exact_percentiles_constant_column(spark):
     df = spark.range(500).select(F.lit(3.5).alias("x"))
     assert exact_percentiles(df, "x", [0.25, 0.9], accuracy=20).first()["q1"] == 3.5
