@@ -56,3 +56,45 @@ def test_clean_laps_matches_sql(spark, data_dir, scale):
 def test_lap_features_match_sql(spark, data_dir, scale):
     root = os.path.join(data_dir, scale)
     assert_same(features.lap_features(spark, root), root, lap_features_sql())
+
+
+from stintwise.jobs import training
+
+MORE = [
+    ("nested_driver_ids", results.nested_driver_ids, "operators/nested_driver_ids.sql"),
+    ("race_key_codec", results.race_key_codec, "operators/race_key_codec.sql"),
+    ("results_stop_alignment", results.results_stop_alignment,
+     "operators/results_stop_alignment.sql"),
+    ("career_stats", results.career_stats, "operators/career_stats.sql"),
+    ("session_files", io.session_files, "sources/session_files.sql"),
+    ("session_weather", io.session_weather, "sources/session_weather.sql"),
+]
+
+
+@pytest.mark.parametrize("name,job,rel", MORE, ids=[c[0] for c in MORE])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_more_jobs_match_sql(spark, data_dir, name, job, rel, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(job(spark, root), root, sql(rel))
+
+
+STATE_BOUND = [
+    ("training_features", training.training_features, "operators/training_features.sql"),
+    ("pit_windows", race.pit_windows, "plans/pit_windows.sql"),
+]
+
+
+@pytest.mark.parametrize("name,job,rel", STATE_BOUND, ids=[c[0] for c in STATE_BOUND])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_state_based_jobs_match_sql(spark, data_dir, name, job, rel, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(job(spark, root), root,
+                bind("state_vectors", sql("operators/state_vectors.sql"), sql(rel)))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_driver_directory_matches_sql(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(results.driver_directory(spark, root), root,
+                bind("career", sql("operators/career_stats.sql"),
+                     sql("operators/driver_directory.sql")))
