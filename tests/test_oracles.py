@@ -98,3 +98,25 @@ def test_driver_directory_matches_sql(spark, data_dir, scale):
     assert_same(results.driver_directory(spark, root), root,
                 bind("career", sql("operators/career_stats.sql"),
                      sql("operators/driver_directory.sql")))
+
+
+def plan_laps_sql():
+    return bind("state_vectors", sql("operators/state_vectors.sql"),
+                sql("plans/plan_lap_costs.sql"))
+
+
+def plan_positions_sql():
+    inner = bind("plan_laps", plan_laps_sql(), sql("plans/plan_positions.sql"))
+    return bind("state_vectors", sql("operators/state_vectors.sql"), inner)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_plan_lap_costs_match_sql(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(race.plan_lap_costs(spark, root), root, plan_laps_sql())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_plan_positions_match_sql(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(race.plan_positions(spark, root), root, plan_positions_sql())
