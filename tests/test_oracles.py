@@ -120,3 +120,29 @@ def test_plan_lap_costs_match_sql(spark, data_dir, scale):
 def test_plan_positions_match_sql(spark, data_dir, scale):
     root = os.path.join(data_dir, scale)
     assert_same(race.plan_positions(spark, root), root, plan_positions_sql())
+
+
+QUALITY = [
+    ("validation_suites", quality.validation_suites, "operators/validation_suites.sql"),
+    ("quality_score", quality.quality_score, "operators/quality_score.sql"),
+]
+
+
+@pytest.mark.parametrize("name,job,rel", QUALITY, ids=[c[0] for c in QUALITY])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quality_jobs_match_sql(spark, data_dir, name, job, rel, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(job(spark, root), root, sql(rel))
+
+
+REPORTS = [
+    ("anomaly_report", quality.anomaly_report, "operators/anomaly_report.sql"),
+    ("slice_stats", quality.slice_stats, "operators/slice_stats.sql"),
+]
+
+
+@pytest.mark.parametrize("name,job,rel", REPORTS, ids=[c[0] for c in REPORTS])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_reports_match_sql(spark, data_dir, name, job, rel, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(job(spark, root), root, sql(rel))
