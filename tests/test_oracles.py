@@ -146,3 +146,17 @@ REPORTS = [
 def test_reports_match_sql(spark, data_dir, name, job, rel, scale):
     root = os.path.join(data_dir, scale)
     assert_same(job(spark, root), root, sql(rel))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_result_features_match_sql(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(results.result_features(spark, root), root, sql("operators/result_features.sql"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rl_transitions_match_sql(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(training.rl_transitions(spark, root), root,
+                bind("state_vectors", sql("operators/state_vectors.sql"),
+                     sql("plans/rl_transitions.sql")))
