@@ -160,3 +160,28 @@ def test_rl_transitions_match_sql(spark, data_dir, scale):
     assert_same(training.rl_transitions(spark, root), root,
                 bind("state_vectors", sql("operators/state_vectors.sql"),
                      sql("plans/rl_transitions.sql")))
+
+
+@pytest.mark.parametrize("name,job", [("profile_columns", quality.profile_columns),
+                                      ("profile_top_values", quality.profile_top_values)])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_profiles_match_sql(spark, data_dir, name, job, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(job(spark, root), root, sql(f"operators/{name}.sql"))
+
+
+STATE_VIEWS = [
+    ("degradation_curves", training.degradation_curves, "operators/degradation_curves.sql"),
+    ("undercut_windows", training.undercut_windows, "operators/undercut_windows.sql"),
+    ("race_standings", race.race_standings, "operators/race_standings.sql"),
+    ("recommend_actions", race.recommend_actions, "operators/recommend_actions.sql"),
+    ("actual_strategy", race.actual_strategy, "operators/actual_strategy.sql"),
+]
+
+
+@pytest.mark.parametrize("name,job,rel", STATE_VIEWS, ids=[c[0] for c in STATE_VIEWS])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_state_views_match_sql(spark, data_dir, name, job, rel, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(job(spark, root), root,
+                bind("state_vectors", sql("operators/state_vectors.sql"), sql(rel)))
