@@ -185,3 +185,53 @@ def test_state_views_match_sql(spark, data_dir, name, job, rel, scale):
     root = os.path.join(data_dir, scale)
     assert_same(job(spark, root), root,
                 bind("state_vectors", sql("operators/state_vectors.sql"), sql(rel)))
+
+
+def lap_table_sql(rel):
+    wide = bind("clean", sql("operators/clean_laps.sql"), sql("operators/lap_feature_table.sql"))
+    return bind("lap_table", wide, sql(rel))
+
+
+@pytest.mark.parametrize("name,job", [("lap_deltas", features.lap_deltas),
+                                      ("lap_positions", features.lap_positions),
+                                      ("safety_car_laps", features.safety_car_laps)])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_lap_subsets_match_sql(spark, data_dir, name, job, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(job(spark, root), root, lap_table_sql(f"operators/{name}.sql"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_era_standardize_matches_sql(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(features.era_standardize(spark, root), root,
+                bind("clean", sql("operators/clean_laps.sql"), sql("operators/era_standardize.sql")))
+
+
+PLAIN = [
+    ("stint_features", features.stint_features, "operators/stint_features.sql"),
+    ("sanitize_records", results.sanitize_records, "operators/sanitize_records.sql"),
+    ("training_readiness", training.training_readiness, "operators/training_readiness.sql"),
+]
+
+
+@pytest.mark.parametrize("name,job,rel", PLAIN, ids=[c[0] for c in PLAIN])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_plain_jobs_match_sql(spark, data_dir, name, job, rel, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(job(spark, root), root, sql(rel))
+
+
+def training_features_sql():
+    return bind("state_vectors", sql("operators/state_vectors.sql"),
+                sql("operators/training_features.sql"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_holdout_and_shards_match_sql(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(training.latest_season_holdout(spark, root), root,
+                bind("tf", training_features_sql(), sql("operators/latest_season_holdout.sql")))
+    assert_same(training.training_shards(spark, root), root,
+                bind("state_vectors", sql("operators/state_vectors.sql"),
+                     sql("operators/training_shards.sql")))
