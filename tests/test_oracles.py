@@ -235,3 +235,32 @@ def test_holdout_and_shards_match_sql(spark, data_dir, scale):
     assert_same(training.training_shards(spark, root), root,
                 bind("state_vectors", sql("operators/state_vectors.sql"),
                      sql("operators/training_shards.sql")))
+
+
+def plan_vs_actual_sql():
+    inner = bind("positions", plan_positions_sql(), sql("plans/plan_vs_actual.sql"))
+    return bind("state_vectors", sql("operators/state_vectors.sql"), inner)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_plan_vs_actual_matches_sql(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(race.plan_vs_actual(spark, root), root, plan_vs_actual_sql())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_plan_matches_match_sql(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    both = bind("state_vectors", sql("operators/state_vectors.sql"), sql("plans/plan_matches.sql"))
+    assert_same(race.pit_timing_matches(spark, root), root,
+                f"SELECT plan_id, predicted, matches FROM ({both})")
+    assert_same(race.compound_matches(spark, root), root,
+                f"SELECT plan_id, compared, compound_matches AS matches FROM ({both})")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_race_snapshots_match_sql(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(race.race_snapshots(spark, root), root,
+                bind("state_vectors", sql("operators/state_vectors.sql"),
+                     sql("operators/race_snapshots.sql")))
