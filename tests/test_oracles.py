@@ -264,3 +264,22 @@ def test_race_snapshots_match_sql(spark, data_dir, scale):
     assert_same(race.race_snapshots(spark, root), root,
                 bind("state_vectors", sql("operators/state_vectors.sql"),
                      sql("operators/race_snapshots.sql")))
+
+
+def backtest_sql(seasons="2024"):
+    state = f"SELECT * FROM ({sql('operators/state_vectors.sql')}) WHERE season IN ({seasons})"
+    windows = bind("state_vectors", state, sql("plans/pit_windows.sql"))
+    plans = bind("windows", windows, sql("plans/backtest_plans.sql"))
+    costs = bind("pit_plans", plans, bind("state_vectors", state, sql("plans/plan_lap_costs.sql")))
+    positions = bind("state_vectors", state, bind("plan_laps", costs,
+                                                  sql("plans/plan_positions.sql")))
+    report = bind("positions", positions, sql("plans/strategy_backtest.sql"))
+    return bind("pit_plans", plans, bind("state_vectors", state, report))
+
+
+@pytest.mark.parametrize("scale,seasons", [("sf0.1", (2024,)), ("sf0.1", (2018, 2022)),
+                                           ("sf0.01", (2018,)), ("sf0.01", (2024,))])
+def test_strategy_backtest_matches_sql(spark, data_dir, scale, seasons):
+    root = os.path.join(data_dir, scale)
+    assert_same(race.strategy_backtest(spark, root, seasons), root,
+                backtest_sql(", ".join(str(s) for s in seasons)))
