@@ -41,12 +41,19 @@ def era_of(season) -> F.Column:
 
 
 def race_session_rows(session_laps: DataFrame, require: tuple[str, ...] = ("driver", "lap_number"),
-                      session_type: str = "R") -> DataFrame:
-    """Distinct session rows of one session type with duration texts in seconds."""
+                      session_type: str = "R", partition_by: list | None = None) -> DataFrame:
+    """Distinct session rows of one session type with duration texts in seconds.
+
+    ``partition_by`` hashes the rows on a subset of their columns before the
+    distinct, so a later join or window on that key reuses the shuffle.
+    """
     cond = F.col("session_type") == session_type
     for c in require:
         cond = cond & F.col(c).isNotNull()
-    rows = session_laps.where(cond).distinct()
+    rows = session_laps.where(cond)
+    if partition_by is not None:
+        rows = rows.repartition(*partition_by)
+    rows = rows.distinct()
     return rows.select(*[timedelta_seconds(c).alias(c) if c in DURATION_COLUMNS else F.col(c)
                          for c in session_laps.columns])
 
@@ -64,12 +71,20 @@ def clean_laps(session_laps: DataFrame, car_samples: DataFrame,
     the exact 0.33 quantile of mean throttle over all kept rows, 2 above the
     0.66 quantile and 1 otherwise.
     """
-    summary = (telemetry_lap_summary(car_samples.where(F.col("session_type") == "R"))
-               .select("race_id", "driver",
-                       F.col("lap_number").cast("double").alias("lap_number"),
+    # Both sides are hashed on the same integer join key, so the session rows'
+    # distinct, the telemetry dedupe and aggregate, and the join share one
+    # exchange per side. Session lap numbers are doubles; only integral ones
+    # can match a telemetry lap.
+    key = ["race_id", "driver", "_lap"]
+    summary = (telemetry_lap_summary(car_samples.where(F.col("session_type") == "R"),
+                                     partition_by=["race_id", "driver", "lap_number"])
+               .select("race_id", "driver", F.col("lap_number").alias("_lap"),
                        "mean_throttle", "mean_speed"))
-    kept = (race_session_rows(session_laps)
-            .join(summary, ["race_id", "driver", "lap_number"])
+    lap = F.col("lap_number")
+    sessions = session_laps.withColumn(
+        "_lap", F.when(lap == F.floor(lap), lap.cast("int")))
+    kept = (race_session_rows(sessions, partition_by=key)
+            .join(summary, key).drop("_lap")
             .where(F.col("lap_time").isNotNull() & F.col("tyre_life").isNotNull()
                    & F.col("compound").isNotNull() & F.col("mean_throttle").isNotNull()
                    & (F.col("lap_time") > 60) & (F.col("lap_time") < 200)))

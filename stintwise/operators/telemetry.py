@@ -1,11 +1,12 @@
 """Car telemetry: per-lap summaries and gap filling.
 
 Telemetry is the largest input. Repeated deliveries are exact copies, and
-copies agree on ``(race_id, session_type, driver, sample_ts)``; deduplicating
-on that key plus ``lap_number`` hashes the rows by sample time, so the one car
-whose feed arrives twice is spread over all partitions instead of one. The
-per-lap aggregate that follows is combined map-side, so its shuffle carries
-one partial row per lap and partition.
+copies agree on ``(race_id, session_type, driver, sample_ts)``. The per-lap
+summary hashes samples once by the lap key ``(race_id, session_type, driver,
+lap_number)``: copies of a sample share its lap, so deduplication and the
+per-lap aggregate both run on that one shuffle. A lap of one car is a few
+hundred samples, so even a car whose feed is delivered many times is spread
+over its many laps rather than concentrated in one task.
 """
 
 from __future__ import annotations
@@ -37,16 +38,22 @@ def lap_summary_aggregates() -> list:
     ]
 
 
-def telemetry_lap_summary(samples: DataFrame, with_season: bool = False) -> DataFrame:
+def telemetry_lap_summary(samples: DataFrame, with_season: bool = False,
+                          partition_by: list | None = None) -> DataFrame:
     """Per car, session and lap: throttle, brake, speed and DRS statistics.
 
     Repeated deliveries count once; samples without a lap number are left
     out. Sample standard deviations are null for a single sample. Readings
     are summarised as recorded, out-of-range values included.
+    ``partition_by`` (columns or expressions, a subset of the lap key) sets
+    the one shuffle; callers that join the summary on a coarser key pass that
+    key so the join needs no further exchange.
     """
     group = LAP_GROUP + (["season"] if with_season else [])
-    return (distinct_samples(samples)
-            .where(F.col("lap_number").isNotNull())
+    keys = partition_by if partition_by is not None else LAP_GROUP
+    return (samples.where(F.col("lap_number").isNotNull())
+            .repartition(*keys)
+            .dropDuplicates(SAMPLE_KEY + ["lap_number"])
             .groupBy(*group)
             .agg(*lap_summary_aggregates()))
 
