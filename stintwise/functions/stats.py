@@ -67,33 +67,41 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
     rows = rows.where(F.col("_x").isNotNull())
 
     k = len(probs)
-    result = bounds.select(*keys, "n")
     # Up to SMALL_GROUP values the whole range is the bracket; above it the
     # margin of 3/accuracy is at least 30 ranks, far wider than the sketch
     # error (n/accuracy ranks) plus the one-rank step between definitions.
     small = F.col("n") <= SMALL_GROUP_FACTOR * accuracy
-    for i, p in enumerate(probs):
-        a = F.when(small | (F.lit(lows[i]) <= 0), F.col("_min")).otherwise(F.col("_b")[i])
-        b = F.when(small | (F.lit(highs[i]) >= 1), F.col("_max")).otherwise(F.col("_b")[k + i])
-        bracket_bounds = bounds.select(*keys, "n", a.alias("_a"), b.alias("_bb"))
-        if few_groups or not by:
-            bracket_bounds = F.broadcast(bracket_bounds)
-        tagged = (rows.join(bracket_bounds, keys)
-                  .where(F.col("_x") <= F.col("_bb"))
-                  .select(*keys, "n",
-                          F.when(F.col("_x") >= F.col("_a"), F.col("_x")).alias("_v")))
-        counted = tagged.groupBy(*keys, "n", "_v").count()
-        order = Window.partitionBy(*keys).orderBy(F.col("_v").asc_nulls_first()) \
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = counted.withColumn("_cum", F.sum("count").over(order))
-        pos = (F.col("n") - 1) * F.lit(p)
-        lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
-        picked = ranked.groupBy(*keys).agg(
-            F.min(F.when(F.col("_cum") > lo_rank, F.col("_v"))).alias("_lo"),
-            F.min(F.when(F.col("_cum") > hi_rank, F.col("_v"))).alias("_hi"))
-        result = (result.join(picked, keys, "left")
-                  .withColumn(names[i], _interpolate(F.col("n"), F.col("_lo"), F.col("_hi"), p))
-                  .drop("_lo", "_hi"))
+    brackets = F.array(*[F.struct(
+        F.lit(i).alias("i"),
+        F.when(small | (F.lit(lows[i]) <= 0), F.col("_min")).otherwise(F.col("_b")[i]).alias("a"),
+        F.when(small | (F.lit(highs[i]) >= 1), F.col("_max")).otherwise(F.col("_b")[k + i])
+        .alias("b")) for i in range(k)])
+    bracket_bounds = bounds.select(*keys, "n", brackets.alias("_br"))
+    if few_groups or not by:
+        bracket_bounds = F.broadcast(bracket_bounds)
+    # Every row is tagged once per wanted quantile: below its bracket (value
+    # null, only counted), inside it (value kept) or above it (dropped). The
+    # count by (group, quantile, value) collapses map-side, so the shuffle
+    # carries one "below" row per task and the bracket values only.
+    tagged = (rows.join(bracket_bounds, keys)
+              .select(*keys, "n", "_x", F.explode("_br").alias("_t"))
+              .where(F.col("_x") <= F.col("_t.b"))
+              .select(*keys, "n", F.col("_t.i").alias("_i"),
+                      F.when(F.col("_x") >= F.col("_t.a"), F.col("_x")).alias("_v")))
+    counted = tagged.groupBy(*keys, "n", "_i", "_v").count()
+    order = Window.partitionBy(*keys, "_i").orderBy(F.col("_v").asc_nulls_first()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumn("_cum", F.sum("count").over(order))
+    pos = (F.col("n") - 1) * F.element_at(F.array(*[F.lit(float(p)) for p in probs]),
+                                          F.col("_i") + 1)
+    picked = ranked.groupBy(*keys).agg(*[
+        F.min(F.when((F.col("_i") == i) & (F.col("_cum") > F.floor(pos)), F.col("_v")))
+        .alias(f"_lo{i}") for i in range(k)], *[
+        F.min(F.when((F.col("_i") == i) & (F.col("_cum") > F.ceil(pos)), F.col("_v")))
+        .alias(f"_hi{i}") for i in range(k)])
+    result = bounds.select(*keys, "n").join(picked, keys, "left").select(
+        *keys, "n", *[_interpolate(F.col("n"), F.col(f"_lo{i}"), F.col(f"_hi{i}"), p)
+                      .alias(names[i]) for i, p in enumerate(probs)])
     if not by:
         result = result.drop("_all")
     return result
