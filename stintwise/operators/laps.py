@@ -247,7 +247,7 @@ def training_lap_filter(session_laps: DataFrame, races: DataFrame, results: Data
     with_circuit = step3.join(races.select("race_id", "circuit_ref"), "race_id", "left")
     limits = with_circuit.groupBy("circuit_ref").agg(
         (F.avg("lap_time") + 3 * F.stddev_samp("lap_time")).alias("_limit"))
-    kept = (with_circuit.join(limits, "circuit_ref", "left")
+    kept = (with_circuit.join(F.broadcast(limits), "circuit_ref", "left")
             .where(F.col("_limit").isNull() | (F.col("lap_time") <= F.col("_limit"))))
     compound = (F.when(F.col("compound") == "Option", F.lit("Soft"))
                 .when(F.col("compound") == "Prime", F.lit("Medium"))

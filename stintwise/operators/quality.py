@@ -372,7 +372,9 @@ def lap_time_outliers(session_laps: DataFrame, races: DataFrame, z: float = 3.0,
     stats = laps.groupBy("circuit_ref").agg(F.count("lap_s").alias("_n"),
                                             F.avg("lap_s").alias("_m"),
                                             F.stddev_samp("lap_s").alias("_s"))
-    return (laps.join(stats, "circuit_ref")
+    # One statistics row per circuit, a fixed dimension: broadcast it so a
+    # circuit with a large share of the laps is never one join task.
+    return (laps.join(F.broadcast(stats), "circuit_ref")
             .where((F.col("_n") >= min_values) & (F.col("_s") > 0)
                    & (F.abs(F.col("lap_s") - F.col("_m")) / F.col("_s") > z)))
 

@@ -58,36 +58,67 @@ def telemetry_lap_summary(samples: DataFrame, with_season: bool = False,
             .agg(*lap_summary_aggregates()))
 
 
-def interpolate_gaps(samples: DataFrame, column: str = "speed", limit: int = 10) -> DataFrame:
+def interpolate_gaps(samples: DataFrame, column: str = "speed", limit: int = 10,
+                     bucket_minutes: int = 10) -> DataFrame:
     """Fill short runs of missing values in a car's trace by a straight line.
 
     Within each car and session, samples are ordered by time. A gap is a
     maximal run of nulls with a value on both sides; runs of at most
     ``limit`` samples are filled in equal steps by sample position, longer
-    runs and runs at either end stay null. The previous and next known values
-    come from two growing frames (one in each direction), so each row costs
-    constant work.
+    runs and runs at either end stay null.
+
+    A trace is never gathered in one task: samples are hashed by car and a
+    fixed time bucket (one shuffle for deduplication and the in-bucket
+    windows), and a small per-bucket summary (row count, first and last known
+    value) carries positions and neighbours across bucket edges.
     """
     car = ["race_id", "session_type", "driver"]
-    base = distinct_samples(samples).select(*car, "sample_ts", F.col(column).alias("_v"))
-    fwd = Window.partitionBy(*car).orderBy("sample_ts")
-    grow_fwd = fwd.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bwd = Window.partitionBy(*car).orderBy(F.col("sample_ts").desc()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    width = int(bucket_minutes) * 60 * 1_000_000
+    keyed = (samples.withColumn("_b", F.floor(F.unix_micros("sample_ts") / width))
+             .repartition(*car, "_b")
+             .dropDuplicates(SAMPLE_KEY + ["lap_number", "_b"])
+             .select(*car, "_b", "sample_ts", F.col(column).alias("_v")))
     known = F.col("_v").isNotNull()
-    numbered = base.withColumn("_rn", F.row_number().over(fwd))
-    marked = (numbered
-              .withColumn("_prev_rn", F.last(F.when(known, F.col("_rn")), True).over(grow_fwd))
-              .withColumn("_prev_v", F.last(F.when(known, F.col("_v")), True).over(grow_fwd))
-              .withColumn("_next_rn", F.last(F.when(known, F.col("_rn")), True).over(bwd))
-              .withColumn("_next_v", F.last(F.when(known, F.col("_v")), True).over(bwd)))
-    span = F.col("_next_rn") - F.col("_prev_rn")
-    fill = F.when(
-        ~known & F.col("_prev_rn").isNotNull() & F.col("_next_rn").isNotNull()
-        & (span - 1 <= limit),
-        F.col("_prev_v") + (F.col("_next_v") - F.col("_prev_v"))
-        * (F.col("_rn") - F.col("_prev_rn")) / span)
-    return marked.select(
+    local = Window.partitionBy(*car, "_b").orderBy("sample_ts")
+    grow = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    back = Window.partitionBy(*car, "_b").orderBy(F.col("sample_ts").desc()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = (keyed.withColumn("_rn", F.row_number().over(local))
+            .withColumn("_p", F.last(F.when(known, F.struct(F.col("_rn").alias("rn"),
+                                                            F.col("_v").alias("v"))), True)
+                        .over(grow))
+            .withColumn("_q", F.last(F.when(known, F.struct(F.col("_rn").alias("rn"),
+                                                            F.col("_v").alias("v"))), True)
+                        .over(back)))
+    # One row per bucket: its size and its first and last known samples.
+    edge = F.struct(F.col("_rn").alias("rn"), F.col("_v").alias("v"))
+    buckets = rows.groupBy(*car, "_b").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min_by(F.when(known, edge), F.when(known, F.col("_rn"))).alias("_first"),
+        F.max_by(F.when(known, edge), F.when(known, F.col("_rn"))).alias("_last"))
+    order = Window.partitionBy(*car).orderBy("_b")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*car).orderBy(F.col("_b").desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("_n").over(before), F.lit(0))
+
+    def glob(e, off):
+        return F.when(e.isNotNull(), F.struct((e["rn"] + off).alias("rn"), e["v"].alias("v")))
+
+    stitched = (buckets.withColumn("_off", offset)
+                .withColumn("_gfirst", glob(F.col("_first"), F.col("_off")))
+                .withColumn("_glast", glob(F.col("_last"), F.col("_off")))
+                .withColumn("_prev_b", F.last("_glast", True).over(before))
+                .withColumn("_next_b", F.last("_gfirst", True).over(after))
+                .select(*car, "_b", "_off", "_prev_b", "_next_b"))
+    joined = rows.join(stitched, car + ["_b"])
+    grn = F.col("_off") + F.col("_rn")
+    prev = F.coalesce(glob(F.col("_p"), F.col("_off")), F.col("_prev_b"))
+    nxt = F.coalesce(glob(F.col("_q"), F.col("_off")), F.col("_next_b"))
+    span = nxt["rn"] - prev["rn"]
+    fill = F.when(~known & prev.isNotNull() & nxt.isNotNull() & (span - 1 <= limit),
+                  prev["v"] + (nxt["v"] - prev["v"]) * (grn - prev["rn"]) / span)
+    return joined.select(
         *car, "sample_ts",
         F.col("_v").alias(column),
         F.coalesce(F.col("_v"), fill).alias(f"{column}_filled"),

@@ -104,7 +104,10 @@ def context_features(base: DataFrame) -> DataFrame:
     baseline = exact_percentiles(rows, "lap_time_ms", [0.5], by=["circuit_ref"],
                                  names=["circuit_baseline_ms"]).drop("n")
     age = F.col("tire_age_laps")
-    return (rows.join(circuit, "circuit_ref", "left").join(baseline, "circuit_ref", "left")
+    # Both statistics frames have one row per circuit (a fixed dimension) and
+    # are broadcast, so a busy circuit never lands in one join task.
+    return (rows.join(F.broadcast(circuit), "circuit_ref", "left")
+            .join(F.broadcast(baseline), "circuit_ref", "left")
             .join(gains, ["race_id", "driver_id", "lap_number"], "left")
             .select("race_id", "driver_id", "lap_number",
                     F.when(age != 0, F.col("lap_time_delta") / age).alias("deg_rate"),

@@ -188,3 +188,40 @@ def test_feature_refresh_second_run_writes_nothing(spark, sf01, scratch):
     assert forced.count() == written
     assert io.read_features(spark, sf01, [2018], store=store).count() == written
     assert io.read_features(spark, sf01, [1999], store=store).count() == 0
+
+
+def test_interpolate_gaps_across_time_buckets(spark):
+    import random
+    random.seed(5)
+    t0 = datetime(2020, 1, 1)
+    base = dict(race_id=1, season=2020, round=1, session_type="R", lap_number=1,
+                received_at=t0, time_s=0.0, rpm=1, n_gear=1, throttle=1.0, brake=False, drs=0,
+                distance=0.0, x=0.0, y=0.0, z=0.0, source="car")
+    traces, rows = {}, []
+    for car in ("AAA", "BBB"):
+        speeds = []
+        while len(speeds) < 1500:
+            if random.random() < 0.06:
+                speeds += [None] * random.choice([1, 3, 10, 11, 25])
+            else:
+                speeds.append(float(random.randint(50, 300)))
+        traces[car] = speeds
+        rows += [{**base, "driver": car, "sample_ts": t0 + timedelta(seconds=2.8 * j), "speed": s}
+                 for j, s in enumerate(speeds)]
+    df = spark.createDataFrame(rows, CAR_SAMPLES)
+    # One-minute buckets put many gaps across bucket edges.
+    got = telemetry.interpolate_gaps(df, "speed", 10, bucket_minutes=1) \
+        .orderBy("driver", "sample_ts").collect()
+    want = []
+    for car in ("AAA", "BBB"):
+        s = traces[car]
+        w = list(s)
+        known = [i for i, v in enumerate(s) if v is not None]
+        for a, b in zip(known, known[1:]):
+            if 1 <= b - a - 1 <= 10:
+                for i in range(a + 1, b):
+                    w[i] = s[a] + (s[b] - s[a]) * (i - a) / (b - a)
+        want += w
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert (g["speed_filled"] is None and w is None) or abs(g["speed_filled"] - w) < 1e-9
