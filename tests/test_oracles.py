@@ -283,3 +283,34 @@ def test_strategy_backtest_matches_sql(spark, data_dir, scale, seasons):
     root = os.path.join(data_dir, scale)
     assert_same(race.strategy_backtest(spark, root, seasons), root,
                 backtest_sql(", ".join(str(s) for s in seasons)))
+
+
+def training_base_sql():
+    return bind("state_vectors", sql("operators/state_vectors.sql"),
+                sql("operators/training_base.sql"))
+
+
+BASE_BOUND = [
+    ("context_features", training.context_features, "operators/context_features.sql"),
+    ("lap_sequences", training.lap_sequences, "operators/lap_sequences.sql"),
+    ("feature_standardize", training.feature_standardize, "operators/feature_standardize.sql"),
+    ("date_split", training.date_split, "operators/date_split.sql"),
+]
+
+
+@pytest.mark.parametrize("name,job,rel", BASE_BOUND, ids=[c[0] for c in BASE_BOUND])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_training_base_jobs_match_sql(spark, data_dir, name, job, rel, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(job(spark, root), root, bind("tf", training_base_sql(), sql(rel)))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_season_split_and_rebalance_match_sql(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(training.season_split(spark, root), root,
+                bind("rf", sql("operators/result_features.sql"), sql("operators/season_split.sql")))
+    assert_same(features.rebalance_weights(spark, root), root,
+                bind("clean", sql("operators/clean_laps.sql"),
+                     sql("operators/rebalance_weights.sql")))
+    assert_same(quality.freshness_report(spark, root), root, sql("operators/freshness_report.sql"))
