@@ -314,3 +314,19 @@ def test_season_split_and_rebalance_match_sql(spark, data_dir, scale):
                 bind("clean", sql("operators/clean_laps.sql"),
                      sql("operators/rebalance_weights.sql")))
     assert_same(quality.freshness_report(spark, root), root, sql("operators/freshness_report.sql"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_training_lap_filter_matches_sql(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(features.training_lap_filter(spark, root), root,
+                sql("operators/training_lap_filter.sql"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_driver_profiles_match_sql(spark, data_dir, scale):
+    from stintwise.jobs import models
+    root = os.path.join(data_dir, scale)
+    wide = bind("clean", sql("operators/clean_laps.sql"), sql("operators/lap_feature_table.sql"))
+    assert_same(models.driver_profiles(spark, root), root,
+                bind("lap_table", wide, sql("operators/driver_profiles.sql")))
