@@ -330,3 +330,18 @@ def test_driver_profiles_match_sql(spark, data_dir, scale):
     wide = bind("clean", sql("operators/clean_laps.sql"), sql("operators/lap_feature_table.sql"))
     assert_same(models.driver_profiles(spark, root), root,
                 bind("lap_table", wide, sql("operators/driver_profiles.sql")))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_lake_conversion_matches_sql(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(io.lake_conversion(spark, root), root, sql("sources/lake_conversion.sql"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_dataset_manifest_matches_sql(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    laps = bind("clean", sql("operators/clean_laps.sql"), sql("operators/lap_feature_table.sql"))
+    query = bind("lap_table", laps, bind("rf", sql("operators/result_features.sql"),
+                                         sql("operators/dataset_manifest.sql")))
+    assert_same(training.dataset_manifest(spark, root), root, query)
