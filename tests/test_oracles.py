@@ -345,3 +345,11 @@ def test_dataset_manifest_matches_sql(spark, data_dir, scale):
     query = bind("lap_table", laps, bind("rf", sql("operators/result_features.sql"),
                                          sql("operators/dataset_manifest.sql")))
     assert_same(training.dataset_manifest(spark, root), root, query)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_record_contracts_and_bias_match_sql(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(quality.record_contracts(spark, root), root, sql("operators/record_contracts.sql"))
+    assert_same(quality.bias_findings(spark, root), root,
+                bind("slices", sql("operators/slice_stats.sql"), sql("operators/bias_findings.sql")))
