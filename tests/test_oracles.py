@@ -353,3 +353,9 @@ def test_record_contracts_and_bias_match_sql(spark, data_dir, scale):
     assert_same(quality.record_contracts(spark, root), root, sql("operators/record_contracts.sql"))
     assert_same(quality.bias_findings(spark, root), root,
                 bind("slices", sql("operators/slice_stats.sql"), sql("operators/bias_findings.sql")))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_interpolate_gaps_match_sql(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(features.interpolate_gaps(spark, root), root, sql("operators/interpolate_gaps.sql"))
