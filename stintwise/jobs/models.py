@@ -21,7 +21,7 @@ from stintwise.operators import laps as lp
 from stintwise.operators import results as rs
 from stintwise.operators import telemetry as tm
 from stintwise.plans import strategy as sg
-from stintwise.session import work_dir
+from stintwise.session import ensure_checkpoint_dir, work_dir
 from stintwise.sources.tables import Tables
 
 _FITTED: dict = {}
@@ -40,7 +40,11 @@ def strategy_fit(spark: SparkSession, root: str):
     """(frame, fitted model or None) for the tables under ``root``."""
     k = _key(spark, root, "strategy")
     if k not in _FITTED:
-        frame = sm.strategy_frame(training_base(spark, root)).persist()
+        # The frame feeds the fit and several reports; a reliable checkpoint in
+        # the shared folder cuts its lineage so a lost executor does not
+        # replay the whole state and feature build.
+        ensure_checkpoint_dir(spark)
+        frame = sm.strategy_frame(training_base(spark, root)).checkpoint(eager=True)
         _FITTED[k] = (frame, sm.fit_strategy(frame))
     return _FITTED[k]
 
@@ -103,7 +107,8 @@ def urgency_fit(spark: SparkSession, root: str):
     k = _key(spark, root, "urgency")
     if k not in _FITTED:
         seqs, stats = sm.urgency_frame(training_base(spark, root))
-        seqs = seqs.persist()
+        ensure_checkpoint_dir(spark)
+        seqs = seqs.checkpoint(eager=True)
         _FITTED[k] = (seqs, stats, sm.fit_urgency(seqs))
     return _FITTED[k]
 

@@ -31,6 +31,25 @@ def build_session(master: str | None = None, app_name: str = "stintwise",
     return builder.getOrCreate()
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, registered with the context if needed.
+
+    Uses ``spark.checkpoint.dir`` from the session; only a local session
+    without it gets a private temporary folder. Iterative jobs (boosted
+    trees) checkpoint there so a lost executor does not replay their lineage.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current is not None:
+        return current
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        base = tempfile.mkdtemp(prefix="stintwise-")
+    spark.sparkContext.setCheckpointDir(base)
+    return spark.sparkContext.getCheckpointDir() or base
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.
 
@@ -39,16 +58,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
     without that setting gets a private temporary folder; a cluster session
     without it is an error, since a machine-local folder is not shared.
     """
-    base = spark.sparkContext.getCheckpointDir()
-    if base is None:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if base is None:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        base = tempfile.mkdtemp(prefix="stintwise-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
+    base = ensure_checkpoint_dir(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
