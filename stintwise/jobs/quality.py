@@ -74,3 +74,8 @@ def slice_stats(spark: SparkSession, root: str) -> DataFrame:
 def bias_findings(spark: SparkSession, root: str) -> DataFrame:
     """Absent, under-represented and mostly-missing slices."""
     return bi.bias_findings(slice_stats(spark, root))
+
+
+def runs_without_checkpoint(spark: SparkSession, root: str) -> DataFrame:
+    """Training runs whose checkpoints all lack a validation loss, as errors."""
+    return qa.runs_without_checkpoint(Tables(spark, root).run_checkpoints)

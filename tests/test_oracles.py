@@ -359,3 +359,28 @@ def test_record_contracts_and_bias_match_sql(spark, data_dir, scale):
 def test_interpolate_gaps_match_sql(spark, data_dir, scale):
     root = os.path.join(data_dir, scale)
     assert_same(features.interpolate_gaps(spark, root), root, sql("operators/interpolate_gaps.sql"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_small_reports_match_sql(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(race.plan_rejections(spark, root), root, sql("plans/plan_rejections.sql"))
+    assert_same(quality.runs_without_checkpoint(spark, root), root,
+                sql("operators/runs_without_checkpoint.sql"))
+    transitions = bind("state_vectors", sql("operators/state_vectors.sql"),
+                       sql("plans/rl_transitions.sql"))
+    assert_same(training.transition_counts(spark, root), root,
+                bind("tr", transitions, sql("plans/transition_counts.sql")))
+
+
+def test_outcome_accuracy_matches_sql(spark, data_dir):
+    from stintwise.jobs import models
+    root = os.path.join(data_dir, "sf0.1")
+    state = f"SELECT * FROM ({sql('operators/state_vectors.sql')}) WHERE season IN (2024)"
+    windows = bind("state_vectors", state, sql("plans/pit_windows.sql"))
+    plans = bind("windows", windows, sql("plans/backtest_plans.sql"))
+    costs = bind("pit_plans", plans, bind("state_vectors", state, sql("plans/plan_lap_costs.sql")))
+    positions = bind("state_vectors", state, bind("plan_laps", costs,
+                                                  sql("plans/plan_positions.sql")))
+    assert_same(models.outcome_accuracy(spark, root), root,
+                bind("positions", positions, sql("plans/outcome_accuracy.sql")))
