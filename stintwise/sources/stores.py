@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stintwise.session import ensure_checkpoint_dir
+
 REPORT_SCHEMA = "report string, payload string, dataset string"
 
 
@@ -68,15 +70,18 @@ def refresh_features(spark: SparkSession, lap_timings: DataFrame,
     if force:
         forced = candidates.where(F.col("race_id").isin(*[int(r) for r in force]))
         todo = todo.unionByName(forced).distinct()
-    selected = [r["race_id"] for r in todo.collect()]
-    if not selected:
+    # The selection is checkpointed to the shared folder: later steps read
+    # that copy, not the store they are about to replace, and the race list
+    # never passes through the driver.
+    ensure_checkpoint_dir(spark)
+    todo = todo.checkpoint(eager=True)
+    if todo.limit(1).count() == 0:
         return spark.createDataFrame([], compute(lap_timings.limit(0)).schema)
-    # Filter on the collected ids, so the write does not read the store it replaces.
-    laps = lap_timings.where(F.col("race_id").isin(*selected))
+    laps = lap_timings.join(todo, "race_id", "left_semi")
     rows = compute(laps)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("season", "race_id").parquet(store))
-    return read_store(spark, store).where(F.col("race_id").isin(*selected))
+    return read_store(spark, store).join(todo, "race_id", "left_semi")
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
