@@ -33,7 +33,8 @@ def _interpolate(n: Column, lo_val: Column, hi_val: Column, p: float) -> Column:
 
 def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
                       by: Sequence[str] = (), names: Sequence[str] | None = None,
-                      accuracy: int = DEFAULT_ACCURACY, few_groups: bool = True) -> DataFrame:
+                      accuracy: int = DEFAULT_ACCURACY, few_groups: bool = True,
+                      carry: Sequence[str] = (), extra_aggs: Sequence[Column] = ()) -> DataFrame:
     """Exact linear-interpolated quantiles of ``value`` per group of ``by``.
 
     Returns one row per group (one row overall when ``by`` is empty) with the
@@ -46,11 +47,15 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
     broadcast, so rows are tagged inside their own tasks and a group holding
     a large share of the rows never lands in one join partition. Pass False
     for groups that grow with the data; the bounds are then joined by key.
+
+    ``extra_aggs`` are further aggregates (over all rows of a group, nulls
+    included) computed in the same pass as the bracket bounds and returned
+    beside the quantiles; ``carry`` names input columns they need.
     """
     names = list(names or [f"q{i}" for i in range(len(probs))])
     keys = list(by) or ["_all"]
     x = F.nanvl(F.col(value).cast("double"), F.lit(None).cast("double"))
-    rows = df.select(*(by or []), x.alias("_x"))
+    rows = df.select(*(by or []), *carry, x.alias("_x"))
     if not by:
         rows = rows.withColumn("_all", F.lit(0))
 
@@ -61,7 +66,7 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
         F.count("_x").alias("n"),
         F.min("_x").alias("_min"), F.max("_x").alias("_max"),
         F.percentile_approx("_x", F.array(*[F.lit(v) for v in lows + highs]), accuracy)
-        .alias("_b"))
+        .alias("_b"), *extra_aggs)
     if not by:
         bounds = bounds.withColumn("_all", F.lit(0))
     rows = rows.where(F.col("_x").isNotNull())
@@ -99,8 +104,9 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
         .alias(f"_lo{i}") for i in range(k)], *[
         F.min(F.when((F.col("_i") == i) & (F.col("_cum") > F.ceil(pos)), F.col("_v")))
         .alias(f"_hi{i}") for i in range(k)])
-    result = bounds.select(*keys, "n").join(picked, keys, "left").select(
-        *keys, "n", *[_interpolate(F.col("n"), F.col(f"_lo{i}"), F.col(f"_hi{i}"), p)
+    extra_names = [c for c in bounds.columns if c not in set(keys) | {"n", "_min", "_max", "_b"}]
+    result = bounds.select(*keys, "n", *extra_names).join(picked, keys, "left").select(
+        *keys, "n", *extra_names, *[_interpolate(F.col("n"), F.col(f"_lo{i}"), F.col(f"_hi{i}"), p)
                       .alias(names[i]) for i, p in enumerate(probs)])
     if not by:
         result = result.drop("_all")

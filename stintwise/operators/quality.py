@@ -266,42 +266,33 @@ def _numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, _NUMERIC)]
 
 
-def _long_values(df: DataFrame, dataset: str, columns: list[str]) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                               F.col(c).cast("double").alias("value")) for c in columns])
-    return df.select(F.lit(dataset).alias("dataset"), F.inline(pairs))
-
-
 def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
-    """Type, completeness, nulls and numeric summaries of every column of each table."""
+    """Type, completeness, nulls and numeric summaries of every column of each table.
+
+    Each table is unpivoted once into ``(column, is null, numeric value)``;
+    row and null counts, min, max, mean and std are aggregated in the same
+    pass as the exact median's bracket bounds, so a table is read twice in
+    all (bounds, then the bracket ranking).
+    """
     out = None
     spark = next(iter(tables.values())).sparkSession
     for dataset, df in tables.items():
         fields = df.schema.fields
-        counts = df.agg(F.count(F.lit(1)).alias("rows"),
-                        *[F.count_if(F.col(f.name).isNull()).alias(f"_n{i}")
-                          for i, f in enumerate(fields)])
-        meta = spark.createDataFrame(
-            [(f.name, f.dataType.simpleString(), i) for i, f in enumerate(fields)],
-            "column_name string, dtype string, _i int")
-        nulls = F.element_at(F.array(*[F.col(f"_n{i}") for i in range(len(fields))]),
-                             F.col("_i") + 1)
-        base = attach_row(meta, counts).select("column_name", "dtype", "rows",
-                                               nulls.alias("nulls"), "_i")
-        numeric = _numeric_columns(df)
-        longv = _long_values(df, dataset, numeric) if numeric else None
-        if longv is not None:
-            summary = longv.groupBy("column_name").agg(
-                F.min("value").alias("min_value"), F.max("value").alias("max_value"),
-                F.avg("value").alias("mean_value"), F.stddev_samp("value").alias("std_value"))
-            medians = exact_percentiles(longv, "value", [0.5], by=["column_name"],
-                                        names=["median_value"]).drop("n")
-            base = base.join(F.broadcast(summary), "column_name", "left") \
-                .join(F.broadcast(medians), "column_name", "left")
-        else:
-            for c in ["min_value", "max_value", "mean_value", "std_value", "median_value"]:
-                base = base.withColumn(c, F.lit(None).cast("double"))
-        part = base.select(
+        numeric = set(_numeric_columns(df))
+        pairs = F.array(*[F.struct(
+            F.lit(f.name).alias("column_name"), F.col(f.name).isNull().alias("_null"),
+            (F.col(f.name).cast("double") if f.name in numeric else F.lit(None).cast("double"))
+            .alias("value")) for f in fields])
+        longv = df.select(F.inline(pairs))
+        stats = exact_percentiles(
+            longv, "value", [0.5], by=["column_name"], names=["median_value"],
+            carry=["_null"], extra_aggs=[
+                F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_null")).alias("nulls"),
+                F.min("_x").alias("min_value"), F.max("_x").alias("max_value"),
+                F.avg("_x").alias("mean_value"), F.stddev_samp("_x").alias("std_value")])
+        meta = spark.createDataFrame([(f.name, f.dataType.simpleString()) for f in fields],
+                                     "column_name string, dtype string")
+        part = meta.join(F.broadcast(stats), "column_name").select(
             F.lit(dataset).alias("dataset"), "column_name", "dtype", "rows", "nulls",
             F.try_divide(100.0 * (F.col("rows") - F.col("nulls")), F.col("rows"))
             .alias("completeness"),
