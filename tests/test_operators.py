@@ -225,3 +225,21 @@ def test_interpolate_gaps_across_time_buckets(spark):
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert (g["speed_filled"] is None and w is None) or abs(g["speed_filled"] - w) < 1e-9
+
+
+def test_profile_columns_skips_nan_in_numeric_summaries(spark):
+    nan = float("nan")
+    df = spark.createDataFrame(
+        [(1.0, "a"), (nan, None), (None, "b"), (3.0, "c"), (8.0, None), (3.0, "c")],
+        "speed double, label string")
+    got = {r["column_name"]: r.asDict()
+           for r in quality.profile_columns({"samples": df}).collect()}
+    speed, label = got["speed"], got["label"]
+    assert (speed["dtype"], speed["rows"], speed["nulls"]) == ("double", 6, 1)
+    assert speed["completeness"] == 100.0 * 5 / 6
+    # NaN counts as present but, like null, takes no part in the numeric summaries
+    assert (speed["min_value"], speed["max_value"], speed["median_value"]) == (1.0, 8.0, 3.0)
+    assert speed["mean_value"] == 3.75
+    assert abs(speed["std_value"] - pd.Series([1.0, 3.0, 8.0, 3.0]).std()) < 1e-12
+    assert (label["dtype"], label["rows"], label["nulls"]) == ("string", 6, 2)
+    assert label["min_value"] is None and label["median_value"] is None
