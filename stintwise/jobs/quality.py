@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.operators import bias as bi
 from stintwise.operators import quality as qa
-from stintwise.sources.tables import Tables
+from stintwise.sources.tables import Tables, landed_table
 
 # Parameters of the freshness report when none are given: the check time
 # and the samples expected per race day (about one race of telemetry).
@@ -16,14 +16,16 @@ DEFAULT_EXPECTED_ROWS = 45000
 
 def validation_suites(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of every raw-data check with failed and total counts."""
-    t = Tables(spark, root)
-    return qa.validation_suites(t.lap_timings, t.car_samples, t.race_results, t.pit_stops)
+    return qa.validation_suites(*[landed_table(spark, root, name) for name in (
+        "lap_timings", "car_samples", "race_results", "pit_stops")])
 
 
 def record_contracts(spark: SparkSession, root: str) -> DataFrame:
     """Validity of race, driver and telemetry rows under their record contracts."""
-    t = Tables(spark, root)
-    return qa.record_contracts(t.races, t.drivers, t.car_samples)
+    frames = {name: landed_table(spark, root, name) for name in ("races", "drivers", "car_samples")}
+    if unread := [name for name, df in frames.items() if df is None]:
+        raise ValueError(f"tables that can't be read: {unread}")
+    return qa.record_contracts(*frames.values())
 
 
 def quality_score(spark: SparkSession, root: str) -> DataFrame:

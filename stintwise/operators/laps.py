@@ -240,7 +240,7 @@ def training_lap_filter(session_laps: DataFrame, races: DataFrame, results: Data
              .repartition("race_id")
              .withColumn("_last", F.max("lap_number").over(car)))
     step2 = step1.where(~(F.coalesce(F.col("_retired"), F.lit(False))
-                          & (F.col("lap_number") == F.col("_last"))))
+                          & F.coalesce(F.col("lap_number") == F.col("_last"), F.lit(False))))
     step3 = (step2.withColumn("_lap_med", F.median("lap_time").over(lap))
              .withColumn("_race_med", F.median("lap_time").over(race))
              .where(~(F.col("_lap_med") > 1.2 * F.col("_race_med"))))

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,15 +97,7 @@ def _col(df: DataFrame, name: str) -> Column | None:
     return F.col(name) if name in df.columns else None
 
 
-def validation_suites(lap_timings: DataFrame, car_samples: DataFrame, results: DataFrame,
-                      pit_stops: DataFrame) -> DataFrame:
-    """The four raw-data suites: laps, telemetry, results and stops.
-
-    Range checks count only non-null numeric values and fail (non-critical)
-    when there are none. A missing column fails its check instead of
-    raising. Only ``columns_exist`` and the lap ``driver_not_null`` are
-    critical.
-    """
+def _lap_suite(lap_timings: DataFrame) -> DataFrame:
     laps = _Suite(lap_timings, "laps")
     laps.columns_exist(["time", "driver_ref", "lap"])
     laps.not_null("driver_not_null", "driver_ref", True)
@@ -114,28 +108,58 @@ def validation_suites(lap_timings: DataFrame, car_samples: DataFrame, results: D
     else:
         laps.rows.append(_report_row("laps", "lap_positive", False, F.col("_rows"),
                                      F.col("_rows"), passed=F.lit(False)))
+    return laps.report()
 
+
+def _telemetry_suite(car_samples: DataFrame) -> DataFrame:
     tele = _Suite(car_samples, "telemetry")
     for column, lo, hi in TELEMETRY_RANGES:
         tele.in_range(TELEMETRY_CHECKS[column], _col(car_samples, column), lo, hi)
+    return tele.report()
+
 
+def _result_suite(results: DataFrame) -> DataFrame:
     res = _Suite(results, "results")
     res.in_range("position_range", _col(results, "position"), 1, 20)
+    if not {"race_id", "position"} <= set(results.columns):
+        res.rows.append(_report_row("results", "position_unique", False, F.col("_rows"),
+                                    F.col("_rows"), passed=F.lit(False)))
+        return res.report()
     repeats = (results.where(F.col("position").isNotNull())
                .groupBy("race_id", "position").count()
                .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("_dups")))
     rows_total = results.agg(F.count(F.lit(1)).alias("_n"))
-    unique_row = attach_row(repeats, rows_total).select(F.inline(F.array(_report_row(
-        "results", "position_unique", False, F.col("_dups"), F.col("_n")))))
-    results_rows = res.report().unionByName(unique_row)
+    return res.report().unionByName(attach_row(repeats, rows_total).select(F.inline(F.array(
+        _report_row("results", "position_unique", False, F.col("_dups"), F.col("_n"))))))
 
+
+def _stop_suite(pit_stops: DataFrame) -> DataFrame:
     stops = _Suite(pit_stops, "pit_stops")
     d = _col(pit_stops, "duration")
     stops.in_range("duration_range", None if d is None else clock_seconds(d), 1.5, 60)
     stops.not_null("driver_not_null", "driver_ref", False)
+    return stops.report()
+
+
+def validation_suites(lap_timings: DataFrame | None, car_samples: DataFrame | None,
+                      results: DataFrame | None, pit_stops: DataFrame | None) -> DataFrame:
+    """The four raw-data suites: laps, telemetry, results and stops.
 
-    return (laps.report().unionByName(tele.report()).unionByName(results_rows)
-            .unionByName(stops.report()))
+    Range checks count only non-null numeric values and fail (non-critical)
+    when there are none. A missing column fails its check instead of
+    raising. Only ``columns_exist`` and the lap ``driver_not_null`` are
+    critical. A table given as None couldn't be read: one critical failure.
+    """
+    suites = {"laps": (_lap_suite, lap_timings), "telemetry": (_telemetry_suite, car_samples),
+              "results": (_result_suite, results), "pit_stops": (_stop_suite, pit_stops)}
+    parts = [suite(df) for suite, df in suites.values() if df is not None]
+    unread = [(name, "readable", False, True, 1, 0, None, None)
+              for name, (_, df) in suites.items() if df is None]
+    if unread:
+        parts.append(SparkSession.active().createDataFrame(
+            unread, "dataset string, check string, passed boolean, critical boolean, "
+                    "failed_rows bigint, total_rows bigint, min_value double, max_value double"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def validation_status(report: DataFrame) -> int:
@@ -423,7 +447,8 @@ def anomaly_status(report: DataFrame) -> int:
 
 def freshness_report(samples: DataFrame, as_of: str, expected_rows: int) -> DataFrame:
     """Daily sample completeness against an expected count, and data age in hours."""
-    per_day = samples.groupBy(F.to_date("sample_ts").alias("day")).agg(
+    per_day = samples.groupBy(F.to_date(F.to_utc_timestamp(
+        "sample_ts", F.current_timezone())).alias("day")).agg(
         F.count(F.lit(1)).alias("rows"), F.max("received_at").alias("_last"))
     pct = 100.0 * F.col("rows") / float(expected_rows)
     age = (F.unix_micros(F.to_timestamp(F.lit(as_of))) - F.unix_micros("_last")) / 3.6e9

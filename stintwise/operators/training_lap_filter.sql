@@ -14,7 +14,7 @@ s2 AS (
     SELECT s1.* FROM (
         SELECT *, max(lap_number) OVER (PARTITION BY race_id, driver) AS last FROM s1) s1
     LEFT JOIN retired t USING (race_id, driver)
-    WHERE NOT (t.race_id IS NOT NULL AND s1.lap_number = s1.last)
+    WHERE NOT (t.race_id IS NOT NULL AND coalesce(s1.lap_number = s1.last, false))
 ),
 s3 AS (
     SELECT * FROM (

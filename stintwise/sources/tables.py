@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from stintwise.schemas import TABLES
 
@@ -27,6 +30,20 @@ def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def landed_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A raw table with those declared columns that its files really have.
+
+    ``scan_table`` fills absent columns with nulls; checks need to see that they
+    are absent. None if the table is missing or its files can't be read.
+    """
+    try:
+        present = set(spark.read.parquet(table_path(root, name)).columns)
+    except (PySparkException, Py4JJavaError):
+        return None
+    schema = T.StructType([f for f in TABLES[name].fields if f.name in present])
+    return spark.read.schema(schema).parquet(table_path(root, name))
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, root).lap_timings`` scans on first use."""
 

@@ -3,6 +3,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from stintwise.jobs import features, io, quality, results, runs, state
@@ -84,3 +85,47 @@ def test_weekly_refresh_counts(spark, sf001, scratch):
     assert out["result_features"]["rows"] == results.result_features(spark, sf001).count()
     assert out["slice_stats"]["rows"] == 11
     assert out["anomalies"]["status"] in (0, 1, 2)
+
+
+def test_every_document_of_a_file_is_read(spark, scratch):
+    # Made-up seasons: many documents in one file, and one document over several lines.
+    many = "\n".join(json.dumps({"season": str(2000 + i), "url": ""}) for i in range(5))
+    _write(os.path.join(scratch, "s", "lines.json"), many)
+    wrapped = {"MRData": {"SeasonTable": {"Seasons": [{"season": "1999"}, {"season": "2001"}]}}}
+    _write(os.path.join(scratch, "s", "long.json"), json.dumps(wrapped, indent=2))
+    found = api_json.read_records(spark, os.path.join(scratch, "s"), "seasons")
+    assert sorted(r[0] for r in found.select("r.season").collect()) == [
+        "1999", "2000", "2001", "2001", "2002", "2003", "2004"]
+
+
+def test_races_of_two_series_stay_apart(spark, scratch):
+    # Made-up races that share season and round.
+    race = lambda i: {"raceId": i, "season": "2020", "round": "1", "Results": [
+        {"position": "1", "points": "9", "Driver": {"driverId": "x"}}]}
+    _write(os.path.join(scratch, "r", "a.json"), "\n".join(json.dumps(race(i)) for i in "1221"))
+    facts = api_json.fact_records(api_json.json_race_facts(spark, os.path.join(scratch, "r")))
+    assert sorted(r.race_id for r in facts.collect()) == [1, 2]
+
+
+def test_validation_sees_missing_columns_and_unreadable_tables(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    t.lap_timings.drop("time", "driver_ref").write.parquet(f"{scratch}/lap_timings.parquet")
+    t.car_samples.write.parquet(f"{scratch}/car_samples.parquet")
+    t.race_results.write.parquet(f"{scratch}/race_results.parquet")
+    _write(os.path.join(scratch, "pit_stops.parquet"), "made up for the test: no Parquet file")
+    report = {(r.dataset, r.check): r for r in quality.validation_suites(spark, scratch).collect()}
+    assert report["laps", "columns_exist"].failed_rows == 2
+    assert not report["laps", "driver_not_null"].passed
+    assert report["pit_stops", "readable"].critical and not report["pit_stops", "readable"].passed
+    t.races.drop("season").write.parquet(f"{scratch}/races.parquet")
+    t.drivers.write.parquet(f"{scratch}/drivers.parquet")
+    with pytest.raises(ValueError, match="season"):
+        quality.record_contracts(spark, scratch)
+
+
+def test_second_weekly_run_starts_afresh(spark, sf001, scratch, monkeypatch):
+    runs.weekly_refresh(spark, sf001, scratch)
+    found = quality.anomaly_report(spark, sf001)
+    monkeypatch.setattr(runs.quality, "anomaly_report", lambda *_: found.where("false"))
+    out = {r.output: r for r in runs.weekly_refresh(spark, sf001, scratch).collect()}
+    assert (out["anomalies"].rows, out["anomalies"].status) == (0, 0)
