@@ -8,8 +8,8 @@ about either class. A text's score compares its two log-likelihoods per word; a
 logistic curve, fitted on labelled texts that the models haven't seen, turns that into
 a probability.
 
-``MOST_TEXTS`` bounds the labelled texts that are used, chosen by hash, and with them
-the tables that every task holds. Null and empty texts get the score of a text that
+``MOST_TEXTS`` bounds the labelled texts that are used, chosen by hash (copies
+of one text count as one choice), and with them the tables that every task holds. Null and empty texts get the score of a text that
 says nothing. Repeated labels of one text count once each.
 """
 
@@ -124,10 +124,11 @@ class ClassModels:
 
 def score(docs: DataFrame, labelled: DataFrame, cut: float = 0.3) -> DataFrame:
     """(doc_id, score, predicted) for each document, learnt from ``labelled`` (text, toxic)."""
-    order = F.xxhash64("text")
-    sample = stored(labelled.select("text", F.col("toxic").cast("int").alias("toxic"))
-                    .where("text is not null and toxic in (0, 1)")
-                    .orderBy(order, "toxic").limit(MOST_TEXTS), "labelled")
+    known = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where(
+        "text is not null and toxic in (0, 1)").withColumn("order", F.xxhash64("text"))
+    # The last of the first hashes bounds the sample, so no text is sorted.
+    last = known.select("order").orderBy("order").limit(MOST_TEXTS).agg(F.max("order")).first()[0]
+    sample = stored(known.where(F.col("order") <= F.lit(last)).drop("order"), "labelled")
     part = F.pmod(F.xxhash64(F.lit("part"), "text"), F.lit(4))
     models = ClassModels(sample.where(part != 0))
     unseen = stored(models.features(sample.where(part == 0)), "calibration")
