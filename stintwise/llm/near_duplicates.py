@@ -116,7 +116,7 @@ def _links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     rank = Window.partitionBy("list").orderBy(F.desc("weight"), "class")
     best = members.withColumn("rank", F.row_number().over(rank)).where("rank = 1")
     centres = main = stored(best.select("list", "class"), "centres")
-    served, links, found, width = centres, None, None, 1
+    served, met, links, found, width = centres, None, None, None, 1
     while not centres.isEmpty():
         at = members.withColumn("component", F.col("class"))
         if found is not None:
@@ -125,7 +125,9 @@ def _links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
             at = stored(at, "list-members")
         centre = at.join(centres, ["list", "class"]).select(
             "list", F.col("class").alias("a"), F.col("component").alias("from"))
-        pairs = (centre.join(at, "list").where(F.col("component") != F.col("from"))
+        # Who served before has met these centres already.
+        others = at if met is None else at.join(met, ["list", "class"], "left_anti")
+        pairs = (centre.join(others, "list").where(F.col("component") != F.col("from"))
                  .select(F.least("a", "class").alias("a"), F.greatest("a", "class").alias("b"))
                  .distinct())
         new = stored(_confirmed(stored(pairs, "pairs"), sets, percent), "links")
@@ -142,7 +144,7 @@ def _links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
         width *= 4
         centres = stored(apart.withColumn("rank", F.row_number().over(rank))
                          .where(F.col("rank") <= width).select("list", "class"), "centres")
-        served = served.union(centres)
+        met, served = served, served.union(centres)
     return found
 
 
