@@ -4,11 +4,13 @@
    sketch. Texts with the same shingles form one class and are compared once.
 2. Inverted lists of retained values (three neighbouring ones together, so that a
    phrase that many texts share brings no list of its own) show which classes overlap.
-3. The least values of the union of two sketches estimate the similarity; pairs far
+3. Shingles that no other listed text has bound the similarity a text can reach with
+   any partner, so texts and pairs that can't be similar are left out early.
+4. The least values of the union of two sketches estimate the similarity; pairs far
    below the threshold go no further.
-4. The others are confirmed on their whole shingle sets.
+5. The others are confirmed on their whole shingle sets.
 
-A list isn't expanded into pairs. Its most central members are compared with the
+A list isn't expanded into pairs. Its members with the most room are compared with the
 others, and members that stay apart from the rest of the list serve next, four times
 as many in each round, until each has met the whole list or joined its main component.
 
@@ -105,15 +107,36 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return sides(likely, "shingles").where(exact).select("a", "b")
 
 
+def _bounds(sets: DataFrame, percent: int) -> DataFrame:
+    """(class, size, reach) of the classes that can have a similar one.
+
+    At most the shingles that other classes have, too, are common to a pair. That leaves
+    room for a partner of up to ``reach`` shingles.
+    """
+    own = (sets.select("class", F.explode("shingles").alias("shingle"))
+           .groupBy("shingle").agg(F.min("class").alias("class"), F.max("class").alias("last"))
+           .where("class = last").groupBy("class").agg(F.count("*").alias("own")))
+    size = F.size("shingles").cast("long")
+    shared = F.col("size") - F.coalesce("own", F.lit(0))
+    return (sets.select("class", size.alias("size")).join(own, "class", "left")
+            .where(_similar(shared, F.col("size"), percent))
+            .select("class", "size", F.floor(shared * (100 + percent) / percent - F.col("size"))
+                    .alias("reach")))
+
+
 def _links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     """(class, component) of the classes with links; None if there are none.
 
     ``lists`` holds (list, class) for lists of two classes or more.
     """
-    length = lists.groupBy("list").count()
-    central = lists.join(length, "list").groupBy("class").agg(F.sum("count").alias("weight"))
-    members = stored(lists.join(central, "class"), "list-members")
-    rank = Window.partitionBy("list").orderBy(F.desc("weight"), "class")
+    lists = stored(lists.join(_bounds(sets, percent), "class"), "bounded-lists")
+    length = lists.groupBy("list").agg(F.count("*").alias("count"), F.min("size").alias("shortest"),
+                                       F.max("reach").alias("farthest")).where("count > 1")
+    members = stored(lists.join(length, "list").withColumn("open", F.expr(
+        "reach >= shortest and size <= farthest")).drop("count", "shortest", "farthest"),
+        "list-members")
+    # The text that a group was copied from has no shingles of its own and reaches farthest.
+    rank = Window.partitionBy("list").orderBy(F.desc("reach"), "class")
     best = members.withColumn("rank", F.row_number().over(rank)).where("rank = 1")
     centres = main = stored(best.select("list", "class"), "centres")
     served, met, links, found, width = centres, None, None, None, 1
@@ -124,10 +147,12 @@ def _links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
                 "component", F.coalesce("component", "class"))
             at = stored(at, "list-members")
         centre = at.join(centres, ["list", "class"]).select(
-            "list", F.col("class").alias("a"), F.col("component").alias("from"))
+            "list", F.col("class").alias("a"), F.col("component").alias("from"),
+            F.col("size").alias("a_size"), F.col("reach").alias("a_reach"))
         # Who served before has met these centres already.
         others = at if met is None else at.join(met, ["list", "class"], "left_anti")
-        pairs = (centre.join(others, "list").where(F.col("component") != F.col("from"))
+        pairs = (centre.join(others, "list")
+                 .where("component <> `from` and size <= a_reach and a_size <= reach")
                  .select(F.least("a", "class").alias("a"), F.greatest("a", "class").alias("b"))
                  .distinct())
         new = stored(_confirmed(stored(pairs, "pairs"), sets, percent), "links")
@@ -139,7 +164,7 @@ def _links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
             at = members.join(found.withColumnRenamed("node", "class"), "class", "left").withColumn(
                 "component", F.coalesce("component", "class"))
         home = at.join(main, ["list", "class"]).select("list", F.col("component").alias("home"))
-        apart = at.join(home, "list").where("component <> home").join(
+        apart = at.join(home, "list").where("open and component <> home").join(
             served, ["list", "class"], "left_anti")
         width *= 4
         centres = stored(apart.withColumn("rank", F.row_number().over(rank))
