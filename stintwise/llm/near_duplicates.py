@@ -11,8 +11,9 @@
 5. The others are confirmed on their whole shingle sets.
 
 A list isn't expanded into pairs. Its members with the most room are compared with the
-others, and members that stay apart from the rest of the list serve next, four times
-as many in each round, until each has met the whole list or joined its main component.
+others. Members that stay apart meet the texts that share a rare shingle with them. Those
+that could still have other partners serve next, four times as many in each round, until
+each has met the whole list or joined its main component.
 
 Texts without words, null ones included, have no shingles and no links. Repeated
 rows are duplicates of each other. A class is known by a 64-bit hash.
@@ -33,6 +34,8 @@ from stintwise.llm.texthash import BASE, chunks, mix, shingles, word_hashes
 
 SKETCH = 64
 LISTED = 32
+# Shingles of at most so many texts lead from one to the others.
+RARE = 8
 
 
 def _arrow_lists(lists: list[np.ndarray]) -> pa.Array:
@@ -124,6 +127,37 @@ def _bounds(sets: DataFrame, percent: int) -> DataFrame:
                     .alias("reach")))
 
 
+def _rare_partners(apart: DataFrame, sets: DataFrame, percent: int
+                   ) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of classes that share a rare shingle with one of ``apart``, and (class, near).
+
+    Without its rare shingles a class has room for a partner of up to ``near`` shingles only,
+    so any longer partner is among the pairs.
+    """
+    held = sets.select("class", F.explode("shingles").alias("shingle"))
+    mine = stored(held.join(apart, "class", "left_semi"), "apart-shingles")
+    times = stored(held.join(mine.select("shingle").distinct(), "shingle", "left_semi")
+                   .groupBy("shingle").agg(F.count("*").alias("times")), "shingle-counts")
+    rare = F.col("times") <= RARE
+    pairs = (mine.withColumnRenamed("class", "x")
+             .join(held.join(times.where(rare & (F.col("times") > 1)), "shingle"), "shingle")
+             .where("x <> class")
+             .select(F.least("x", "class").alias("a"), F.greatest("x", "class").alias("b"))
+             .distinct())
+    common = F.sum(F.when(rare, 0).otherwise(1))
+    near = mine.join(times, "shingle").groupBy("class").agg(
+        F.floor(common * (100 + percent) / percent - F.count("*")).alias("near"))
+    return pairs, near
+
+
+def _placed(members: DataFrame, found: DataFrame | None) -> DataFrame:
+    """``members`` with the component of each class."""
+    if found is None:
+        return members.withColumn("component", F.col("class"))
+    return members.join(found.withColumnRenamed("node", "class"), "class", "left").withColumn(
+        "component", F.coalesce("component", "class"))
+
+
 def _links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     """(class, component) of the classes with links; None if there are none.
 
@@ -132,42 +166,49 @@ def _links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     lists = stored(lists.join(_bounds(sets, percent), "class"), "bounded-lists")
     length = lists.groupBy("list").agg(F.count("*").alias("count"), F.min("size").alias("shortest"),
                                        F.max("reach").alias("farthest")).where("count > 1")
-    members = stored(lists.join(length, "list").withColumn("open", F.expr(
-        "reach >= shortest and size <= farthest")).drop("count", "shortest", "farthest"),
-        "list-members")
+    members = stored(lists.join(length, "list").drop("count"), "list-members")
     # The text that a group was copied from has no shingles of its own and reaches farthest.
     rank = Window.partitionBy("list").orderBy(F.desc("reach"), "class")
     best = members.withColumn("rank", F.row_number().over(rank)).where("rank = 1")
     centres = main = stored(best.select("list", "class"), "centres")
     served, met, links, found, width = centres, None, None, None, 1
-    while not centres.isEmpty():
-        at = members.withColumn("component", F.col("class"))
-        if found is not None:
-            at = members.join(found.withColumnRenamed("node", "class"), "class", "left").withColumn(
-                "component", F.coalesce("component", "class"))
-            at = stored(at, "list-members")
-        centre = at.join(centres, ["list", "class"]).select(
-            "list", F.col("class").alias("a"), F.col("component").alias("from"),
-            F.col("size").alias("a_size"), F.col("reach").alias("a_reach"))
-        # Who served before has met these centres already.
-        others = at if met is None else at.join(met, ["list", "class"], "left_anti")
-        pairs = (centre.join(others, "list")
-                 .where("component <> `from` and size <= a_reach and a_size <= reach")
-                 .select(F.least("a", "class").alias("a"), F.greatest("a", "class").alias("b"))
-                 .distinct())
+
+    def link(pairs: DataFrame) -> None:
+        nonlocal links, found
         new = stored(_confirmed(stored(pairs, "pairs"), sets, percent), "links")
         if not new.isEmpty():
             links = new if links is None else links.union(new)
             found = stored(components(links), "components")
-        # Who is still apart from the main component of a list and hasn't met all of it.
-        if found is not None:
-            at = members.join(found.withColumnRenamed("node", "class"), "class", "left").withColumn(
-                "component", F.coalesce("component", "class"))
+
+    def apart() -> DataFrame:
+        """Who is outside the main component of a list and may still have a partner there."""
+        at = _placed(members, found)
         home = at.join(main, ["list", "class"]).select("list", F.col("component").alias("home"))
-        apart = at.join(home, "list").where("open and component <> home").join(
+        return at.join(home, "list").where(
+            "component <> home and reach >= shortest and size <= farthest").join(
             served, ["list", "class"], "left_anti")
+
+    while not centres.isEmpty():
+        at = members.withColumn("component", F.col("class")) if found is None else stored(
+            _placed(members, found), "list-members")
+        centre = at.join(centres, ["list", "class"]).select(
+            "list", F.col("class").alias("a"), F.col("component").alias("from"),
+            F.col("size").alias("a_size"), F.col("reach").alias("a_reach"))
+        # Who served before has met these centres already.
+        others = at if met is None else at.join(met, ["list", "class"], "left_anti")
+        link(centre.join(others, "list")
+             .where("component <> `from` and size <= a_reach and a_size <= reach")
+             .select(F.least("a", "class").alias("a"), F.greatest("a", "class").alias("b"))
+             .distinct())
+        if met is None:
+            # Copies that differ from the centre share rare shingles with their own partners.
+            away = stored(apart().select("class").distinct(), "apart")
+            pairs, near = _rare_partners(away, sets, percent)
+            link(pairs)
+            members = stored(members.join(near, "class", "left").withColumn(
+                "reach", F.coalesce("near", "reach")).drop("near"), "list-members")
         width *= 4
-        centres = stored(apart.withColumn("rank", F.row_number().over(rank))
+        centres = stored(apart().withColumn("rank", F.row_number().over(rank))
                          .where(F.col("rank") <= width).select("list", "class"), "centres")
         met, served = served, served.union(centres)
     return found
