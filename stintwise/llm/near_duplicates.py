@@ -36,6 +36,8 @@ SKETCH = 64
 LISTED = 32
 # Shingles of at most so many texts lead from one to the others.
 RARE = 8
+# Lists kept with each member, by which a pair is made in one of its common lists only.
+FIRST = 8
 
 
 def _arrow_lists(lists: list[np.ndarray]) -> pa.Array:
@@ -135,17 +137,15 @@ def _rare_partners(apart: DataFrame, sets: DataFrame, percent: int
     so any longer partner is among the pairs.
     """
     held = sets.select("class", F.explode("shingles").alias("shingle"))
-    mine = stored(held.join(apart, "class", "left_semi"), "apart-shingles")
-    times = stored(held.join(mine.select("shingle").distinct(), "shingle", "left_semi")
-                   .groupBy("shingle").agg(F.count("*").alias("times")), "shingle-counts")
-    rare = F.col("times") <= RARE
-    pairs = (mine.withColumnRenamed("class", "x")
-             .join(held.join(times.where(rare & (F.col("times") > 1)), "shingle"), "shingle")
-             .where("x <> class")
+    rare = held.groupBy("shingle").agg(F.count("*").alias("times")).where(F.col("times") <= RARE)
+    mine = stored(held.join(apart, "class", "left_semi").join(rare, "shingle", "left"),
+                  "apart-shingles")
+    pairs = (mine.where("times > 1").select("shingle", F.col("class").alias("x"))
+             .join(held, "shingle").where("x <> class")
              .select(F.least("x", "class").alias("a"), F.greatest("x", "class").alias("b"))
              .distinct())
-    common = F.sum(F.when(rare, 0).otherwise(1))
-    near = mine.join(times, "shingle").groupBy("class").agg(
+    common = F.count("*") - F.count("times")
+    near = mine.groupBy("class").agg(
         F.floor(common * (100 + percent) / percent - F.count("*")).alias("near"))
     return pairs, near
 
@@ -166,7 +166,10 @@ def _links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     lists = stored(lists.join(_bounds(sets, percent), "class"), "bounded-lists")
     length = lists.groupBy("list").agg(F.count("*").alias("count"), F.min("size").alias("shortest"),
                                        F.max("reach").alias("farthest")).where("count > 1")
-    members = stored(lists.join(length, "list").drop("count"), "list-members")
+    first = lists.join(length, "list", "left_semi").groupBy("class").agg(
+        F.slice(F.sort_array(F.collect_set("list")), 1, FIRST).alias("first"))
+    members = stored(lists.join(length, "list").drop("count").join(first, "class"),
+                     "list-members")
     # The text that a group was copied from has no shingles of its own and reaches farthest.
     rank = Window.partitionBy("list").orderBy(F.desc("reach"), "class")
     best = members.withColumn("rank", F.row_number().over(rank)).where("rank = 1")
@@ -191,13 +194,17 @@ def _links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     while not centres.isEmpty():
         at = members.withColumn("component", F.col("class")) if found is None else stored(
             _placed(members, found), "list-members")
-        centre = at.join(centres, ["list", "class"]).select(
+        serves = centres.groupBy("class").agg(F.collect_set("list").alias("serves"))
+        centre = at.join(centres, ["list", "class"]).join(serves, "class").select(
             "list", F.col("class").alias("a"), F.col("component").alias("from"),
-            F.col("size").alias("a_size"), F.col("reach").alias("a_reach"))
+            F.col("size").alias("a_size"), F.col("reach").alias("a_reach"), "serves")
+        # The pair comes from the least of these lists, or has met there before.
+        earlier = F.exists(F.array_intersect("first", "serves"), lambda x: x < F.col("list"))
         # Who served before has met these centres already.
         others = at if met is None else at.join(met, ["list", "class"], "left_anti")
         link(centre.join(others, "list")
              .where("component <> `from` and size <= a_reach and a_size <= reach")
+             .where(~earlier)
              .select(F.least("a", "class").alias("a"), F.greatest("a", "class").alias("b"))
              .distinct())
         if met is None:
