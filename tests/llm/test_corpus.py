@@ -176,6 +176,27 @@ def test_toxicity_on_held_out_texts(spark):
     assert found.where("doc_id >= 900 and score between 0 and 1").count() == 2
 
 
+def test_toxicity_counts_rare_terms_of_every_labelled_text(spark, monkeypatch):
+    # Made-up texts: each toxic one holds a word of its own after the same ordinary word.
+    text = lambda i: " ".join(f"t{(i * 7 + k * k) % 97}" for k in range(20)) + (
+        f" plain rare{i}" if i % 4 == 0 else " plain")
+    df = spark.createDataFrame([(i, text(i), int(i % 4 == 0)) for i in range(200)] + [(0, text(0), 1)],
+                               "doc_id long, text string, toxic int")
+    asked = spark.createDataFrame([(i, f"rare{i}") for i in range(0, 200, 4)] + [(0, "rare0")],
+                                  "doc_id long, text string").union(df.select("doc_id", "text"))
+
+    def found():
+        return sorted(tuple(r) for r in toxicity.ClassModels(df).features(
+            asked.withColumn("own", F.col("text").startswith("rare"))).collect())
+
+    held = found()
+    assert all(r[2] > 0 and r[4] > 0 for r in held if r[1])
+    monkeypatch.setattr(toxicity, "MOST_HELD", 20)
+    joined = found()
+    assert len(joined) == len(held)
+    assert all(a == pytest.approx(b, abs=1e-5) for a, b in zip(joined, held))
+
+
 def test_article_without_its_surroundings(spark):
     page = lambda i: (
         f"<html><body><nav><a href='/'>Home {i}</a></nav><div class='ad'>Buy!</div><div id=story>"
