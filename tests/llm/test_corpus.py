@@ -1,6 +1,7 @@
 """The text operators against brute force on small made-up rows, odd ones included."""
 
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import pytest
@@ -218,6 +219,23 @@ def test_licence_notices(spark, docs):
     assert [r[:2] for r in rows(licenses.license_notices(df))] == [(50, "MIT")]
 
 
+def test_licence_notices_inside_sentences_and_across_lines(spark):
+    grant = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+             "software and associated documentation files (the \"Software\"), to deal in the "
+             "Software without restriction, including without limitation the rights to use, copy, "
+             "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, "
+             "and to permit persons to whom the Software is furnished to do so, subject to the "
+             "following conditions:")
+    gpl = dict(licenses.known_templates())["GPL-2.0"]
+    texts = [grant, "x\n# " + "\n# ".join(textwrap.wrap(grant, 60)) + "\ny", "My tool\nMIT License\n",
+             "All texts on this site were written by our readers and are licensed under CC BY 4.0.",
+             "Both are licensed under CC BY-NC 4.0 and not sold.", f"{sentence(0, 50)} {gpl}",
+             "We like the MIT license best."]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r[:2] for r in rows(licenses.license_notices(df))] == [
+        (0, "MIT"), (1, "MIT"), (2, "MIT"), (3, "CC-BY-4.0"), (4, "CC-BY-NC-4.0"), (5, "GPL-2.0")]
+
+
 def test_personal_data_places(spark):
     # Made-up addresses and numbers, and text that is slow for careless patterns.
     texts = ["a@b.c_d@e.f 1.2.3.4.5 300.1.1.1 é4111-1111 1111 1111 +1 (22) 345-6789-", None, "",
