@@ -250,6 +250,20 @@ def test_personal_data_places(spark):
     assert found[1] == found[2] == "" and found[3].startswith("email:")
 
 
+def test_named_secrets_and_numbers_without_plus_sign(spark):
+    # Made-up secrets and phone numbers.
+    texts = ["my password = correcthorse ok", "Secret:swordfish", "call 0171 234 56789 now"]
+    texts += [f"call +49 {170 + i % 9} {2345678 + 37 * i} now" for i in range(150)]
+    texts += [f"call 0{170 + i % 9} {2345678 + 37 * i} now" for i in range(150)]
+    texts += [f"room {i} of 2{i % 10}" for i in range(150)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.added]
+             for r in personal_data.personal_data(df).collect()}
+    assert found[0] == ["correcthorse"] and found[1] == ["swordfish"]
+    assert "0171 234 56789" in found[2]
+    assert not any(found[i] for i in range(303, 453))
+
+
 def test_no_rows(spark, docs):
     none = docs.where("false")
     assert near_duplicates.near_duplicates(none).count() == 0
