@@ -5,11 +5,16 @@ Each function returns one row for each document or page, or one for each finding
 
 from __future__ import annotations
 
+import os
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from stintwise.llm import (decontamination, licenses, line_runs, long_matches, main_text, mixing,
-                           near_duplicates, personal_data, quality_ledger, toxicity)
+                           near_duplicates, personal_data, quality_ledger, sentence_pieces,
+                           source_audit, toxicity, vector_codes)
 from stintwise.llm.frames import read
 
 
@@ -92,3 +97,33 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from each document."""
     return mixing.mix(read(spark, root, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def vector_codes_of_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Codes of eight digits for every embedding, and how far they are off."""
+    return vector_codes.compress(read(spark, root, "embeddings"))
+
+
+@F.pandas_udf(BinaryType())
+def _little_endian(ids: pd.Series) -> pd.Series:
+    return ids.map(lambda x: x.astype("<u4").tobytes())
+
+
+def piece_digests(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+    """Number and hash of every document's SentencePiece ids, and the hash of their text.
+
+    ``model`` is the path of a model file, by default the one in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    loaded = sentence_pieces.load_model(
+        model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = sentence_pieces.encode(read(spark, root, "documents"), loaded)
+    return sentence_pieces.decode(encoded, loaded).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(_little_endian("ids"), 256).alias("ids_sha256"),
+        _sha256(F.col("text")).alias("decoded_sha256"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How the words of each source differ from those of the others in its language."""
+    return source_audit.divergence(read(spark, root, "documents"))
