@@ -1,23 +1,28 @@
 """A function of pieces of text, computed once for each distinct piece of a corpus.
 
-Documents are dealt into blocks of a few megabytes. Each block lists its distinct
-chunks (say, its words); every chunk that occurs in any block is worked on once, and
-the values go back to the blocks, which put them together document by document. What
-is shuffled besides the texts are lists of distinct chunks, many times shorter than
-the texts, and a word that all documents hold counts once a block.
+Documents are dealt into blocks of some megabytes. Each block lists its distinct chunks
+(say, its words); every chunk that occurs in any block is worked on once, and the values go
+back to the blocks, whose documents take them over by position. What is shuffled besides
+the texts are sorted, compressed lists of distinct chunks, many times shorter than the
+texts, and a word that all documents hold counts once a block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import zlib
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.llm.frames import stored
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
+SHARE_BYTES = 128 << 20
 
 
 def in_blocks(docs: DataFrame, by: list[str]) -> DataFrame:
@@ -28,47 +33,89 @@ def in_blocks(docs: DataFrame, by: list[str]) -> DataFrame:
     text, so that a task that runs again makes the same blocks.
     """
     size = F.sum(F.octet_length("text") + 64)
-    spread = F.xxhash64("doc_id", "text")
     if by:
         # Small sizes are broadcast by Spark's own threshold; beyond it, the join shuffles.
         sizes = stored(docs.groupBy(*by).agg(F.ceil(size / BLOCK_BYTES).alias("_blocks")), "sizes")
         docs = docs.join(sizes, by)
     else:
-        total = docs.agg(size).first()[0] or 0
         least = 4 * docs.sparkSession.sparkContext.defaultParallelism
-        docs = docs.withColumn("_blocks", F.lit(max(total // BLOCK_BYTES + 1, least)))
-    return docs.withColumn("_block", F.xxhash64(*by, F.pmod(spread, F.col("_blocks")))).drop(
-        "_blocks").repartition("_block")
+        docs = docs.withColumn("_blocks", F.lit(max(total_bytes(docs) // BLOCK_BYTES + 1, least)))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.col("_blocks"))
+    return docs.withColumn("_block", F.xxhash64(*by, place)).drop("_blocks").repartition("_block")
 
 
-def apply_once(blocks: DataFrame, split: Callable[[str], list[str]],
-               values: Callable[[pa.Array], list[pa.Array]], fields: dict[str, str],
-               build: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-    """``build(documents, table)`` for each block.
+def total_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
-    ``blocks`` comes from ``in_blocks`` and has no nulls in ``text``. ``split`` cuts a
-    text into chunks, ``values`` gives the columns ``fields`` (name to type) for distinct
-    chunks, and ``table`` has one row for each distinct chunk of the block: ``chunk``
-    and those columns.
+
+def _packed(strings: Iterable[str]) -> bytes:
+    return zlib.compress(" ".join(strings).encode(), 1)
+
+
+def _unpacked(data: bytes) -> list[str]:
+    return zlib.decompress(data).decode().split(" ")
+
+
+def apply_once(blocks: DataFrame, n_shares: int, split: Callable[[str], list[str]],
+               work: Callable[[list[str]], list[str]],
+               build: Callable[[pa.Table, list[np.ndarray], list[str]], pa.Table],
+               schema: str) -> DataFrame:
+    """``build(documents, chunks, values)`` for each block of ``in_blocks``.
+
+    ``split`` cuts a text into chunks and ``work`` gives a value for each of a list of
+    distinct chunks. Neither chunks nor values are empty or hold spaces. ``chunks`` has
+    the numbers of each document's chunks in ``values``. Texts are not null. The distinct
+    chunks are worked on in ``n_shares`` shares.
     """
-    names = ["chunk", *fields]
+    def shared(chunks: Iterable[str]) -> dict[int, list[str]]:
+        """Chunks by share, in an order that doesn't depend on that of the documents."""
+        shares = defaultdict(list)
+        for chunk in chunks:
+            shares[zlib.crc32(chunk.encode()) % n_shares].append(chunk)
+        for chunks in shares.values():
+            chunks.sort()
+        return shares
 
     def listed(block: pa.Table) -> pa.Table:
         found: set[str] = set()
         for text in block["text"]:
             found.update(split(text.as_py()))
-        return pa.table({"_block": pa.repeat(block["_block"][0], len(found)),
-                         "chunk": pa.array(found, pa.string())})
-
-    def worked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chunks = batch.column(0)
-            yield pa.RecordBatch.from_arrays([chunks, *values(chunks)], names=names)
-
-    # One exchange by chunk serves both the distinct chunks and the way back.
-    chunks = (blocks.select("_block", "text").groupBy("_block")
-              .applyInArrow(listed, "_block long, chunk string").repartition("chunk"))
-    once = chunks.select("chunk").distinct().mapInArrow(
-        worked, ", ".join(["chunk string", *(f"{k} {v}" for k, v in fields.items())]))
-    table = chunks.join(once, "chunk").select("_block", *names)
-    return blocks.groupBy("_block").cogroup(table.groupBy("_block")).applyInArrow(build, schema)
+        shares = shared(found)
+        return pa.table({"_block": pa.repeat(block["_block"][0], len(shares)),
+                         "share": pa.array(shares, pa.int32()),
+                         "chunks": pa.array(map(_packed, shares.values()), pa.binary())})
+
+    def worked(share: pa.Table) -> pa.Table:
+        lists = [_unpacked(x.as_py()) for x in share["chunks"]]
+        once = list(set().union(*lists))
+        value = dict(zip(once, work(once)))
+        return pa.table({
+            "_block": share["_block"], "share": share["share"],
+            "work": pa.array((_packed(map(value.__getitem__, x)) for x in lists), pa.binary())})
+
+    def built(block: pa.Table, done: pa.Table) -> pa.Table:
+        number = defaultdict(count().__next__)
+        chunks = [np.fromiter(map(number.__getitem__, split(text.as_py())), np.int64)
+                  for text in block["text"]]
+        shares, value = shared(number), {}
+        for share, work in zip(done["share"].to_pylist(), done["work"]):
+            value.update(zip(shares[share], _unpacked(work.as_py())))
+        return build(block, chunks, [value[chunk] for chunk in number])
+
+    done = (blocks.select("_block", "text").groupBy("_block")
+            .applyInArrow(listed, "_block long, share int, chunks binary")
+            .groupBy("share").applyInArrow(worked, "_block long, share int, work binary"))
+    return blocks.groupBy("_block").cogroup(done.groupBy("_block")).applyInArrow(built, schema)
+
+
+def n_shares(docs: DataFrame) -> int:
+    """Shares of the distinct chunks, so many that one fits a task's memory."""
+    return total_bytes(docs) // SHARE_BYTES + 2 * docs.sparkSession.sparkContext.defaultParallelism
+
+
+def gathered(sizes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Places of lists ``numbers`` one after the other, in an array that holds all lists
+    of the given sizes back to back."""
+    taken = sizes[numbers]
+    before = np.cumsum(taken) - taken
+    return np.repeat((np.cumsum(sizes) - sizes)[numbers] - before, taken) + np.arange(taken.sum())

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from stintwise.llm.chunk_table import apply_once, in_blocks
+from stintwise.llm.chunk_table import apply_once, gathered, in_blocks, n_shares
 
 MARKER = "▁"
 _MARKED = re.compile(f"{MARKER}+[^{MARKER}]*")
@@ -59,38 +59,26 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     end ids only; repeated rows and null ids stay. A text is never cut, so a task needs
     several times the size of the longest one in memory.
     """
-    def segmented(chunks: pa.Array) -> list[pa.Array]:
+    def segmented(chunks: list[str]) -> list[str]:
         processor = _processor(model)
         # The library puts a marker before what it encodes, unless that is empty.
-        ids = processor.encode([c[1:] for c in chunks.to_pylist()])
         single = [processor.piece_to_id(MARKER)]
-        return [pa.array([x or single for x in ids], pa.list_(pa.int32()))]
+        return [",".join(map(str, ids or single)) for ids in processor.encode(
+            [chunk[1:] for chunk in chunks])]
 
-    def joined(block: pa.Table, table: pa.Table) -> pa.Table:
+    def joined(block: pa.Table, chunks: list[np.ndarray], values: list[str]) -> pa.Table:
         processor = _processor(model)
-        position = {c: i for i, c in enumerate(table["chunk"].to_pylist())}
-        begin, end = len(position), len(position) + 1
-        codes: list[int] = []
-        stops = []
-        for text in block["text"]:
-            codes.append(begin)
-            codes += map(position.__getitem__, marked_words(text.as_py()))
-            codes.append(end)
-            stops.append(len(codes))
-        lists = table["ids"].combine_chunks()
-        sizes = np.append(lists.value_lengths().to_numpy(zero_copy_only=False), [1, 1]).astype(int)
-        values = np.append(lists.flatten().to_numpy(zero_copy_only=False),
-                           [processor.bos_id(), processor.eos_id()]).astype(np.int32)
-        index = np.array(codes)
-        taken = sizes[index]
-        upto = np.cumsum(taken)
-        first = (np.cumsum(sizes) - sizes)[index]
-        ids = values[np.repeat(first - upto + taken, taken) + np.arange(upto[-1])]
-        offsets = np.append(0, upto[np.array(stops) - 1]).astype(np.int32)
-        return pa.table({"doc_id": block["doc_id"], "ids": pa.ListArray.from_arrays(offsets, ids)})
+        begin, end = len(values), len(values) + 1
+        values += [str(processor.bos_id()), str(processor.eos_id())]
+        sizes = np.array([v.count(",") + 1 for v in values])
+        pieces = np.fromstring(",".join(values), np.int32, sep=",")
+        numbers = np.concatenate([x for own in chunks for x in ([begin], own, [end])])
+        offsets = np.cumsum([0, *(sizes[own].sum() + 2 for own in chunks)])
+        return pa.table({"doc_id": block["doc_id"], "ids": pa.ListArray.from_arrays(
+            pa.array(offsets, pa.int32()), pieces[gathered(sizes, numbers)])})
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return apply_once(in_blocks(texts, []), marked_words, segmented, {"ids": "array<int>"}, joined,
+    return apply_once(in_blocks(texts, []), n_shares(texts), marked_words, segmented, joined,
                       f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 

@@ -9,13 +9,15 @@ all sums are whole numbers, so that a repeated run gives the same report.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stintwise.llm.chunk_table import apply_once, in_blocks
+from stintwise.llm.chunk_table import apply_once, gathered, in_blocks, n_shares
 from stintwise.llm.frames import stored
 
 TERM = re.compile("[^\\x00-\\x40\\x5B-\\x60\\x7B-\\x7F]+")
@@ -30,48 +32,38 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
     Rows of a pair of ``lang`` and ``source`` may repeat a term; their numbers add up.
     """
-    def cut(chunks: pa.Array) -> list[pa.Array]:
-        return [pa.array([TERM.findall(c.translate(_LOWER)) for c in chunks.to_pylist()],
-                         pa.list_(pa.string()))]
-
-    def counted(block: pa.Table, table: pa.Table) -> pa.Table:
-        position = {c: i for i, c in enumerate(table["chunk"].to_pylist())}
-        # Two small groups can share a block.
-        groups = sorted(set(zip(block["lang"].to_pylist(), block["source"].to_pylist())))
-        lists = table["terms"].combine_chunks()
-        sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(int)
-        terms = lists.flatten().dictionary_encode()
-        codes = terms.indices.to_numpy(zero_copy_only=False).astype(int)
-        starts = np.cumsum(sizes) - sizes
-        n = len(terms.dictionary)
-        found = []
-        group_of = {g: i for i, g in enumerate(groups)}
-        for text, lang, source in zip(block["text"], block["lang"], block["source"]):
-            chunks, times = np.unique(np.fromiter(
-                map(position.__getitem__, _CHUNK.findall(text.as_py())), int), return_counts=True)
-            taken = sizes[chunks]
-            if not taken.sum():
-                continue
-            upto = np.cumsum(taken)
-            own = codes[np.repeat(starts[chunks] - upto + taken, taken) + np.arange(upto[-1])]
-            own, back = np.unique(own, return_inverse=True)
-            count = np.bincount(back, np.repeat(times, taken)).astype(int)
-            found.append((own + n * group_of[lang.as_py(), source.as_py()], count))
-        keys = np.concatenate([k for k, _ in found] or [np.zeros(0, int)])
-        keys, back = np.unique(keys, return_inverse=True)
-        totals = np.zeros((2, len(keys)), int)
-        np.add.at(totals[0], back, 1)
-        np.add.at(totals[1], back, np.concatenate([c for _, c in found] or [np.zeros(0, int)]))
-        at = keys // max(n, 1)
+    def cut(chunks: list[str]) -> list[str]:
+        # A chunk without terms gets a lone tab, as values aren't empty.
+        return ["\t".join(TERM.findall(c.translate(_LOWER))) or "\t" for c in chunks]
+
+    def counted(block: pa.Table, chunks: list[np.ndarray], values: list[str]) -> pa.Table:
+        lists = [v.split("\t") if v != "\t" else [] for v in values]
+        sizes = np.array([len(x) for x in lists], np.int64)
+        number = defaultdict(count().__next__)
+        terms = np.fromiter((number[t] for x in lists for t in x), np.int64)
+        # Chunks of each document once, with their number of occurrences, then their terms.
+        own = [np.unique(numbers, return_counts=True) for numbers in chunks]
+        numbers, times = (np.concatenate(x) for x in zip(*own))
+        doc = np.repeat(np.arange(len(own)), [len(x) for x, _ in own])
+        term = terms[gathered(sizes, numbers)]
+        doc, times = (np.repeat(x, sizes[numbers]) for x in (doc, times))
+        # Most blocks hold one group; small ones may share a block.
+        groups = list(zip(block["lang"].to_pylist(), block["source"].to_pylist()))
+        names = sorted(set(groups))
+        group = np.array([names.index(g) for g in groups])
+        n = max(len(number), 1)
+        once = np.unique(doc * n + term)
+        in_docs = np.bincount(group[once // n] * n + once % n, minlength=n * len(names))
+        total = np.bincount(group[doc] * n + term, times, n * len(names)).astype(np.int64)
+        some = np.flatnonzero(in_docs)
         return pa.table({
-            "lang": pa.array([g[0] for g in groups], pa.string()).take(pa.array(at)),
-            "source": pa.array([g[1] for g in groups], pa.string()).take(pa.array(at)),
-            "term": terms.dictionary.take(pa.array(keys % max(n, 1))),
-            "docs": totals[0], "count": totals[1]})
-
-    return apply_once(in_blocks(docs, ["lang", "source"]), _CHUNK.findall, cut,
-                      {"terms": "array<string>"}, counted,
-                      "lang string, source string, term string, docs long, count long")
+            **{k: pa.array([names[i][j] for i in some // n], pa.string())
+               for j, k in enumerate(("lang", "source"))},
+            "term": pa.array(np.array([*number], object)[some % n], pa.string()),
+            "docs": in_docs[some], "count": total[some]})
+
+    return apply_once(in_blocks(docs, ["lang", "source"]), n_shares(docs), _CHUNK.findall, cut,
+                      counted, "lang string, source string, term string, docs long, count long")
 
 
 def parts(count: np.ndarray, total: np.ndarray) -> np.ndarray:
