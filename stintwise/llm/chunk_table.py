@@ -63,8 +63,7 @@ def apply_once(blocks: DataFrame, n_shares: int, split: Callable[[str], list[str
     """``build(documents, chunks, values)`` for each block of ``in_blocks``.
 
     ``split`` cuts a text into chunks and ``work`` gives a value for each of a list of
-    distinct chunks. Neither chunks nor values are empty or hold spaces. ``chunks`` has
-    the numbers of each document's chunks in ``values``. Texts are not null. The distinct
+    distinct chunks. Neither chunks nor values hold spaces. ``chunks`` has the numbers of each document's chunks in ``values``. Texts are not null. The distinct
     chunks are worked on in ``n_shares`` shares.
     """
     def shared(chunks: Iterable[str]) -> dict[int, list[str]]:
@@ -102,7 +101,8 @@ def apply_once(blocks: DataFrame, n_shares: int, split: Callable[[str], list[str
             value.update(zip(shares[share], _unpacked(work.as_py())))
         return build(block, chunks, [value[chunk] for chunk in number])
 
-    done = (blocks.select("_block", "text").groupBy("_block")
+    # Both uses of the blocks have the same columns, so that one exchange serves them.
+    done = (blocks.groupBy("_block")
             .applyInArrow(listed, "_block long, share int, chunks binary")
             .groupBy("share").applyInArrow(worked, "_block long, share int, work binary"))
     return blocks.groupBy("_block").cogroup(done.groupBy("_block")).applyInArrow(built, schema)

@@ -20,7 +20,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from stintwise.llm.chunk_table import apply_once, gathered, in_blocks, n_shares
 
 MARKER = "▁"
-_MARKED = re.compile(f"{MARKER}+[^{MARKER}]*")
+_MARKED = re.compile(" ( *[^ ]*)")
 
 
 @lru_cache(maxsize=2)
@@ -48,8 +48,13 @@ def load_model(path: str) -> bytes:
 
 
 def marked_words(text: str) -> list[str]:
-    """A text cut before each run of markers; a marker stands for a space."""
-    return _MARKED.findall(MARKER + text.replace(" ", MARKER)) if text else []
+    """A text cut before each run of markers or spaces, without the first of the run."""
+    if not text:
+        return []
+    text = text.replace(MARKER, " ")
+    if "  " not in text and text[0] != " ":
+        return text.split(" ")
+    return [word.replace(" ", MARKER) for word in _MARKED.findall(" " + text)]
 
 
 def encode(docs: DataFrame, model: bytes) -> DataFrame:
@@ -63,8 +68,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
         processor = _processor(model)
         # The library puts a marker before what it encodes, unless that is empty.
         single = [processor.piece_to_id(MARKER)]
-        return [",".join(map(str, ids or single)) for ids in processor.encode(
-            [chunk[1:] for chunk in chunks])]
+        return [",".join(map(str, ids or single)) for ids in processor.encode(chunks)]
 
     def joined(block: pa.Table, chunks: list[np.ndarray], values: list[str]) -> pa.Table:
         processor = _processor(model)
@@ -86,8 +90,11 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """``encoded`` with a column ``text``, decoded from ``ids``; null ids give an empty text."""
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [x or [] for x in batch.column("ids").to_pylist()]
-            texts = pa.array(_processor(model).decode(ids) if ids else [], pa.string())
+            lists = batch.column("ids")
+            ids = lists.flatten().to_numpy(zero_copy_only=False).tolist()
+            stops = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
+            texts = pa.array([_processor(model).decode(ids[a:b])
+                              for a, b in zip(stops, stops[1:])], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=columns)
 
     encoded = encoded.drop("text")
