@@ -25,7 +25,7 @@ BLOCK_BYTES = 16 << 20
 SHARE_BYTES = 128 << 20
 
 
-def in_blocks(docs: DataFrame, by: list[str]) -> DataFrame:
+def in_blocks(docs: DataFrame, by: list[str], block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` with a column ``_block``, hash-partitioned by it.
 
     Documents that differ in ``by`` fall into different blocks; a large group has as
@@ -35,11 +35,11 @@ def in_blocks(docs: DataFrame, by: list[str]) -> DataFrame:
     size = F.sum(F.octet_length("text") + 64)
     if by:
         # Small sizes are broadcast by Spark's own threshold; beyond it, the join shuffles.
-        sizes = stored(docs.groupBy(*by).agg(F.ceil(size / BLOCK_BYTES).alias("_blocks")), "sizes")
+        sizes = stored(docs.groupBy(*by).agg(F.ceil(size / block_bytes).alias("_blocks")), "sizes")
         docs = docs.join(sizes, by)
     else:
         least = 4 * docs.sparkSession.sparkContext.defaultParallelism
-        docs = docs.withColumn("_blocks", F.lit(max(total_bytes(docs) // BLOCK_BYTES + 1, least)))
+        docs = docs.withColumn("_blocks", F.lit(max(total_bytes(docs) // block_bytes + 1, least)))
     place = F.pmod(F.xxhash64("doc_id", "text"), F.col("_blocks"))
     return docs.withColumn("_block", F.xxhash64(*by, place)).drop("_blocks").repartition("_block")
 
@@ -49,7 +49,7 @@ def total_bytes(docs: DataFrame) -> int:
 
 
 def _packed(strings: Iterable[str]) -> bytes:
-    return zlib.compress(" ".join(strings).encode(), 1)
+    return zlib.compress(" ".join(strings).encode(), 4)
 
 
 def _unpacked(data: bytes) -> list[str]:
@@ -113,9 +113,9 @@ def n_shares(docs: DataFrame) -> int:
     return total_bytes(docs) // SHARE_BYTES + 2 * docs.sparkSession.sparkContext.defaultParallelism
 
 
-def gathered(sizes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """Places of lists ``numbers`` one after the other, in an array that holds all lists
-    of the given sizes back to back."""
+def gathered(starts: np.ndarray, sizes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Places of the lists ``numbers``, one after the other, in an array that holds all
+    lists back to back; ``starts`` and ``sizes`` say where."""
     taken = sizes[numbers]
     before = np.cumsum(taken) - taken
-    return np.repeat((np.cumsum(sizes) - sizes)[numbers] - before, taken) + np.arange(taken.sum())
+    return np.repeat(starts[numbers] - before, taken) + np.arange(taken.sum())

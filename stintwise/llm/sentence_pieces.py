@@ -20,6 +20,8 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from stintwise.llm.chunk_table import apply_once, gathered, in_blocks, n_shares
 
 MARKER = "▁"
+# Larger blocks repeat fewer words; this size takes about 300 MB of a task's memory.
+BLOCK_BYTES = 32 << 20
 _MARKED = re.compile(" ( *[^ ]*)")
 
 
@@ -72,17 +74,19 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
 
     def joined(block: pa.Table, chunks: list[np.ndarray], values: list[str]) -> pa.Table:
         processor = _processor(model)
-        begin, end = len(values), len(values) + 1
-        values += [str(processor.bos_id()), str(processor.eos_id())]
-        sizes = np.array([v.count(",") + 1 for v in values])
+        sizes = np.array([v.count(",") + 1 for v in values], np.int64)
+        starts = np.cumsum(sizes) - sizes
         pieces = np.fromstring(",".join(values), np.int32, sep=",")
-        numbers = np.concatenate([x for own in chunks for x in ([begin], own, [end])])
-        offsets = np.cumsum([0, *(sizes[own].sum() + 2 for own in chunks)])
+        begin, end = (np.array([i], np.int32) for i in (processor.bos_id(), processor.eos_id()))
+        ids, offsets = [], [0]
+        for numbers in chunks:
+            ids += [begin, pieces[gathered(starts, sizes, numbers)], end]
+            offsets.append(offsets[-1] + len(ids[-2]) + 2)
         return pa.table({"doc_id": block["doc_id"], "ids": pa.ListArray.from_arrays(
-            pa.array(offsets, pa.int32()), pieces[gathered(sizes, numbers)])})
+            pa.array(offsets, pa.int32()), np.concatenate(ids))})
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return apply_once(in_blocks(texts, []), n_shares(texts), marked_words, segmented, joined,
+    return apply_once(in_blocks(texts, [], BLOCK_BYTES), n_shares(texts), marked_words, segmented, joined,
                       f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
@@ -91,10 +95,10 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("ids")
-            ids = lists.flatten().to_numpy(zero_copy_only=False).tolist()
+            ids = lists.flatten().to_numpy(zero_copy_only=False)
             stops = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
-            texts = pa.array([_processor(model).decode(ids[a:b])
-                              for a, b in zip(stops, stops[1:])], pa.string())
+            texts = pa.array((_processor(model).decode(ids[a:b].tolist())
+                              for a, b in zip(stops, stops[1:])), pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=columns)
 
     encoded = encoded.drop("text")

@@ -45,7 +45,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
         own = [np.unique(numbers, return_counts=True) for numbers in chunks]
         numbers, times = (np.concatenate(x) for x in zip(*own))
         doc = np.repeat(np.arange(len(own)), [len(x) for x, _ in own])
-        term = terms[gathered(sizes, numbers)]
+        term = terms[gathered(np.cumsum(sizes) - sizes, sizes, numbers)]
         doc, times = (np.repeat(x, sizes[numbers]) for x in (doc, times))
         # Most blocks hold one group; small ones may share a block.
         groups = list(zip(block["lang"].to_pylist(), block["source"].to_pylist()))
