@@ -7,10 +7,8 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from stintwise.llm import (decontamination, licenses, line_runs, long_matches, main_text, mixing,
                            near_duplicates, personal_data, quality_ledger, sentence_pieces,
@@ -104,11 +102,6 @@ def vector_codes_of_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return vector_codes.compress(read(spark, root, "embeddings"))
 
 
-@F.pandas_udf(BinaryType())
-def _little_endian(ids: pd.Series) -> pd.Series:
-    return ids.map(lambda x: x.astype("<u4").tobytes())
-
-
 def piece_digests(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
     """Number and hash of every document's SentencePiece ids, and the hash of their text.
 
@@ -117,11 +110,10 @@ def piece_digests(spark: SparkSession, root: str, model: str | None = None) -> D
     """
     loaded = sentence_pieces.load_model(
         model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = sentence_pieces.encode(read(spark, root, "documents"), loaded)
-    return sentence_pieces.decode(encoded, loaded).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(_little_endian("ids"), 256).alias("ids_sha256"),
-        _sha256(F.col("text")).alias("decoded_sha256"))
+    encoded = sentence_pieces.encode(read(spark, root, "documents"), loaded, ("packed", "text"))
+    return encoded.select(
+        "doc_id", (F.octet_length("packed") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed", 256).alias("ids_sha256"), _sha256(F.col("text")).alias("decoded_sha256"))
 
 
 def source_divergence(spark: SparkSession, root: str) -> DataFrame:

@@ -59,12 +59,17 @@ def marked_words(text: str) -> list[str]:
     return [word.replace(" ", MARKER) for word in _MARKED.findall(" " + text)]
 
 
-def encode(docs: DataFrame, model: bytes) -> DataFrame:
-    """(doc_id, ids) for each row of ``docs``, begin and end ids included.
+FORMS = {"ids": "array<int>", "packed": "binary", "text": "string"}
 
-    ``model`` comes from ``load_model``. Null texts count as empty and get the begin and
-    end ids only; repeated rows and null ids stay. A text is never cut, so a task needs
-    several times the size of the longest one in memory.
+
+def encode(docs: DataFrame, model: bytes, forms: tuple[str, ...] = ("ids",)) -> DataFrame:
+    """``doc_id`` and the given forms of its ids, begin and end ids included.
+
+    ``ids`` is an array, ``packed`` the same as little-endian 32-bit integers, as token
+    files hold them, and ``text`` is what the ids decode to. ``model`` comes from
+    ``load_model``. Null texts count as empty and get the begin and end ids only; repeated
+    rows and null ids stay. A text is never cut, so a task needs several times the size of
+    the longest one in memory.
     """
     def segmented(chunks: list[str]) -> list[str]:
         processor = _processor(model)
@@ -78,16 +83,20 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
         starts = np.cumsum(sizes) - sizes
         pieces = np.fromstring(",".join(values), np.int32, sep=",")
         begin, end = (np.array([i], np.int32) for i in (processor.bos_id(), processor.eos_id()))
-        ids, offsets = [], [0]
+        made = {form: [] for form in forms}
         for numbers in chunks:
-            ids += [begin, pieces[gathered(starts, sizes, numbers)], end]
-            offsets.append(offsets[-1] + len(ids[-2]) + 2)
-        return pa.table({"doc_id": block["doc_id"], "ids": pa.ListArray.from_arrays(
-            pa.array(offsets, pa.int32()), np.concatenate(ids))})
+            ids = np.concatenate([begin, pieces[gathered(starts, sizes, numbers)], end])
+            for form, values in made.items():
+                values.append(ids if form == "ids" else ids.astype("<i4").tobytes()
+                              if form == "packed" else processor.decode(ids.tolist()))
+        types = {"ids": pa.list_(pa.int32()), "packed": pa.binary(), "text": pa.string()}
+        return pa.table({"doc_id": block["doc_id"],
+                         **{form: pa.array(values, types[form]) for form, values in made.items()}})
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return apply_once(in_blocks(texts, [], BLOCK_BYTES), n_shares(texts), marked_words, segmented, joined,
-                      f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+                      ", ".join([f"doc_id {docs.schema['doc_id'].dataType.simpleString()}",
+                                 *(f"{form} {FORMS[form]}" for form in forms)]))
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:

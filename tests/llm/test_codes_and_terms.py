@@ -44,6 +44,7 @@ def test_ids_equal_those_of_the_library(docs):
         want.append((r.doc_id, ids, library.decode(ids)))
     found = sentence_pieces.decode(sentence_pieces.encode(docs, model), model)
     assert rows(found) == sorted(want, key=repr)
+    assert rows(sentence_pieces.encode(docs, model, ("ids", "text"))) == sorted(want, key=repr)
     assert rows(sentence_pieces.encode(docs.where("false"), model)) == []
 
 
