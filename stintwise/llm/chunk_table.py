@@ -94,12 +94,14 @@ def apply_once(blocks: DataFrame, n_shares: int, split: Callable[[str], list[str
 
     def built(block: pa.Table, done: pa.Table) -> pa.Table:
         number = defaultdict(count().__next__)
-        chunks = [np.fromiter(map(number.__getitem__, split(text.as_py())), np.int64)
+        chunks = [np.fromiter(map(number.__getitem__, split(text.as_py())), np.int32)
                   for text in block["text"]]
         shares, value = shared(number), {}
         for share, work in zip(done["share"].to_pylist(), done["work"]):
             value.update(zip(shares[share], _unpacked(work.as_py())))
-        return build(block, chunks, [value[chunk] for chunk in number])
+        values = [value[chunk] for chunk in number]
+        del number, shares, value  # a large part of the memory that a block takes
+        return build(block, chunks, values)
 
     # Both uses of the blocks have the same columns, so that one exchange serves them.
     done = (blocks.groupBy("_block")

@@ -21,7 +21,7 @@ from stintwise.llm.chunk_table import apply_once, gathered, in_blocks, n_shares
 
 MARKER = "▁"
 # Larger blocks repeat fewer words; this size takes about 300 MB of a task's memory.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 20 << 20
 _MARKED = re.compile(" ( *[^ ]*)")
 
 
