@@ -141,6 +141,10 @@ def _stop_suite(pit_stops: DataFrame) -> DataFrame:
     return stops.report()
 
 
+SUITES = {"laps": _lap_suite, "telemetry": _telemetry_suite, "results": _result_suite,
+          "pit_stops": _stop_suite}
+
+
 def validation_suites(lap_timings: DataFrame | None, car_samples: DataFrame | None,
                       results: DataFrame | None, pit_stops: DataFrame | None) -> DataFrame:
     """The four raw-data suites: laps, telemetry, results and stops.
@@ -150,11 +154,10 @@ def validation_suites(lap_timings: DataFrame | None, car_samples: DataFrame | No
     raising. Only ``columns_exist`` and the lap ``driver_not_null`` are
     critical. A table given as None couldn't be read: one critical failure.
     """
-    suites = {"laps": (_lap_suite, lap_timings), "telemetry": (_telemetry_suite, car_samples),
-              "results": (_result_suite, results), "pit_stops": (_stop_suite, pit_stops)}
-    parts = [suite(df) for suite, df in suites.values() if df is not None]
+    frames = dict(zip(SUITES, (lap_timings, car_samples, results, pit_stops)))
+    parts = [SUITES[name](df) for name, df in frames.items() if df is not None]
     unread = [(name, "readable", False, True, 1, 0, None, None)
-              for name, (_, df) in suites.items() if df is None]
+              for name, df in frames.items() if df is None]
     if unread:
         parts.append(SparkSession.active().createDataFrame(
             unread, "dataset string, check string, passed boolean, critical boolean, "
