@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,6 +19,28 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
         F.broadcast(one_row.withColumn("_one", F.lit(0))), "_one").drop("_one")
 
 
+def numbered(df: DataFrame, by: Sequence[str], part: Column, order: Sequence[str]) -> DataFrame:
+    """Rows with their ``number`` from 1 within the group, and the group's ``total``.
+
+    ``part`` is what rows are ordered by first. Each part is numbered on its own, and the
+    sizes of the parts before it are added, so that no task orders a whole group.
+    """
+    rows = df.withColumn("_part", part)
+    before = Window.partitionBy(*by, F.lit(0)).orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*by, F.lit(0))
+    sizes = rows.groupBy(*by, "_part").agg(F.count("*").alias("_size")).select(
+        *by, "_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"),
+        F.sum("_size").over(whole).alias("total")).withColumnsRenamed({k: f"_of_{k}" for k in by})
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in by]
+    place = F.row_number().over(Window.partitionBy(*by, "_part").orderBy(*order))
+    return (rows.withColumn("_place", place)
+            .join(sizes.withColumnRenamed("_part", "_of"),
+                  reduce(lambda a, b: a & b, same, F.col("_part").eqNullSafe(F.col("_of"))))
+            .withColumn("number", F.col("_before") + F.col("_place"))
+            .drop("_part", "_of", "_place", "_before", *(f"_of_{k}" for k in by)))
+
+
 def clip(col: Column, lo: float, hi: float) -> Column:
     """Clamp to ``[lo, hi]``; null stays null."""
     return F.when(col.isNotNull(), F.least(F.greatest(col, F.lit(lo)), F.lit(hi)))

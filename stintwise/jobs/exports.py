@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.jobs import features, quality, race, results, state, training
-from stintwise.models.documented import TASK_PRESETS
+from stintwise.operators.tasks import TASKS
 from stintwise.operators import quality as qa
 from stintwise.operators import training as tr
 from stintwise.operators.telemetry import telemetry_lap_summary
@@ -135,10 +135,19 @@ def export_dataset_manifest(spark: SparkSession, root: str, out: str) -> dict:
     """Rows, columns and seasons of each feature dataset, with the task presets."""
     manifest = training.dataset_manifest(spark, root)
     path = _rows_json(manifest, os.path.join(out, "dataset_manifest"))
-    tasks = {name: {"features": f, "target": target, "kind": kind, "dataset": source}
-             for name, (f, target, kind, source) in TASK_PRESETS.items()}
-    tasks_path = _json(spark, tasks, os.path.join(out, "task_presets"))
-    return {"dataset_manifest": path, "task_presets": tasks_path}
+    return {"dataset_manifest": path, "task_presets": _task_manifest(spark, out)}
+
+
+def _task_manifest(spark: SparkSession, out: str) -> str:
+    return _json(spark, {name: task._asdict() for name, task in TASKS.items()},
+                 os.path.join(out, "task_presets"))
+
+
+def export_task_datasets(spark: SparkSession, root: str, out: str) -> dict:
+    """The training tables of the preset tasks, a folder each, and what their columns are."""
+    path = os.path.join(out, "tasks")
+    rows = write_partitioned(training.task_datasets(spark, root), path, ["task"])
+    return {"tasks": path, "rows": rows, "task_presets": _task_manifest(spark, out)}
 
 
 def export_readiness(spark: SparkSession, root: str, out: str, min_races: int = 500) -> dict:
@@ -204,7 +213,7 @@ def export_record_contracts(spark: SparkSession, root: str, out: str) -> dict:
 
 def export_result_and_lap_features(spark: SparkSession, root: str, out: str) -> dict:
     """The lap feature and result feature tables, partitioned by season."""
-    laps = features.lap_features(spark, root).join(_season_of(spark, root), "race_id", "left")
+    laps = features.lap_features(spark, root)
     res = results.result_features(spark, root)
     return {
         "lap_features": write_partitioned(laps, os.path.join(out, "lap_features"), ["season"],

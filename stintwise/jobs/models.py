@@ -175,7 +175,9 @@ def trainer_features(spark: SparkSession, root: str) -> DataFrame:
 def task_models(spark: SparkSession, root: str) -> DataFrame:
     """Validation metrics of the seven preset tasks."""
     t = Tables(spark, root)
-    return dm.task_models(_lap_table(spark, root), rs.result_features(t.race_results, t.races))
+    laps = lp.lap_feature_table(lp.clean_laps(t.session_laps, t.car_samples,
+                                              telemetry=lp.TELEMETRY_EXTRAS))
+    return dm.task_models(laps, rs.result_features(t.race_results, t.races))
 
 
 def outcome_accuracy(spark: SparkSession, root: str,

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.jobs.features import lap_features
+from stintwise.operators import laps as lp
 from stintwise.operators import results as rs
+from stintwise.operators import tasks as tk
 from stintwise.operators import training as tr
 from stintwise.operators.state import state_vectors as build_state
 from stintwise.plans import transitions as rl
@@ -17,8 +19,8 @@ from stintwise.sources.tables import Tables
 # Split parameters used when a job is not given its own.
 DEFAULT_SEED = 42
 DEFAULT_TRAIN_END, DEFAULT_VAL_END = 2022, 2023
-DEFAULT_TRAIN_END_DATE, DEFAULT_VAL_END_DATE = "2022-12-31", "2023-12-31"
-DEFAULT_TEST_FRACTION = 0.2
+DEFAULT_TRAIN_END_DATE, DEFAULT_VAL_END_DATE = "2022-12-31", "2023-06-30"
+DEFAULT_FRACTIONS = (0.7, 0.1, 0.2)
 DEFAULT_SHARDS = 4
 
 
@@ -87,10 +89,11 @@ def season_split(spark: SparkSession, root: str, train_end: int = DEFAULT_TRAIN_
     return tr.season_split(rs.result_features(t.race_results, t.races), train_end, val_end)
 
 
-def stratified_split(spark: SparkSession, root: str, test_fraction: float = DEFAULT_TEST_FRACTION,
+def stratified_split(spark: SparkSession, root: str,
+                     fractions: Sequence[float] = DEFAULT_FRACTIONS,
                      seed: int = DEFAULT_SEED) -> DataFrame:
-    """Races split into train and test within each circuit type."""
-    return tr.stratified_split(Tables(spark, root).races, test_fraction, seed)
+    """Races split into train, validation and test within each circuit type."""
+    return tr.stratified_split(Tables(spark, root).races, fractions, seed)
 
 
 def training_shards(spark: SparkSession, root: str, shards: int = DEFAULT_SHARDS) -> DataFrame:
@@ -108,12 +111,17 @@ def training_readiness(spark: SparkSession, root: str, min_races: int = 500) ->
 def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Rows, columns and seasons of the lap and result feature datasets."""
     t = Tables(spark, root)
-    laps = lap_features(spark, root)
-    seasons = t.session_laps.select("race_id", "season").distinct()
-    results = rs.result_features(t.race_results, t.races)
-    return tr.dataset_manifest([
-        ("lap_features", laps, laps.join(seasons, "race_id", "left")),
-        ("result_features", results, results)])
+    return tr.dataset_manifest({
+        "lap_features": lap_features(spark, root),
+        "result_features": rs.result_features(t.race_results, t.races)})
+
+
+def task_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Features and target of every preset prediction task."""
+    t = Tables(spark, root)
+    laps = lp.lap_feature_table(lp.clean_laps(t.session_laps, t.car_samples,
+                                              telemetry=lp.TELEMETRY_EXTRAS))
+    return tk.task_datasets(laps, rs.result_features(t.race_results, t.races))
 
 
 def rl_transitions(spark: SparkSession, root: str,

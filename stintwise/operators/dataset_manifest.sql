@@ -1,6 +1,6 @@
 -- Rows, columns and seasons of the lap and result feature datasets (bound: "lap_table", "rf").
-SELECT 'lap_features' AS dataset, count(*) AS rows, 15 AS columns,
-    list_sort(list_distinct(list(s.season))) AS seasons
-FROM lap_table l LEFT JOIN (SELECT DISTINCT race_id, season FROM session_laps) s USING (race_id)
+SELECT 'lap_features' AS dataset, count(*) AS rows, 38 AS columns,
+    list_sort(list_distinct(list(season))) AS seasons
+FROM lap_table
 UNION ALL
 SELECT 'result_features', count(*), 14, list_sort(list_distinct(list(season))) FROM rf

@@ -1,4 +1,4 @@
--- Training laps split by race date at 2022-12-31 and 2023-12-31, summarised (training base bound as "tf").
+-- Training laps split by race date at 2022-12-31 and 2023-06-30, summarised (training base bound as "tf").
 WITH d AS (
     SELECT tf.*, CASE WHEN regexp_full_match(trim(r.race_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
         THEN TRY_CAST(trim(r.race_date) AS DATE) END AS race_date
@@ -7,7 +7,7 @@ WITH d AS (
 s AS (
     SELECT *, CASE WHEN race_date IS NULL THEN NULL
         WHEN race_date <= DATE '2022-12-31' THEN 'train'
-        WHEN race_date <= DATE '2023-12-31' THEN 'val' ELSE 'test' END AS split
+        WHEN race_date <= DATE '2023-06-30' THEN 'val' ELSE 'test' END AS split
     FROM d
 )
 SELECT split, count(*) AS rows, count(DISTINCT race_id) AS races, min(race_date) AS min_date,

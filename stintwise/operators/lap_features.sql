@@ -1,44 +1,9 @@
--- Per-lap model features over the clean laps (the clean_laps query is bound as "clean").
-WITH w1 AS (
-    SELECT *,
-        greatest(least(coalesce(lap_time - lag(lap_time) OVER car, 0), 5), -5) AS lap_time_delta,
-        coalesce(stint - lag(stint) OVER car, 0) AS stint_change,
-        sum(lap_time) OVER (PARTITION BY race_id, driver ORDER BY lap_number
-            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_time,
-        max(lap_number) OVER (PARTITION BY race_id) AS total_laps
-    FROM clean
-    WINDOW car AS (PARTITION BY race_id, driver ORDER BY lap_number)
-),
-w2 AS (
-    SELECT *,
-        avg(lap_time_delta) OVER (PARTITION BY race_id, driver ORDER BY lap_number
-            ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS deg_rate_roll3,
-        total_laps - lap_number AS laps_remaining,
-        greatest(0.0, 1 - (lap_number - 1) / total_laps) AS fuel_load_pct,
-        CASE WHEN stint_change > 0 THEN 1 ELSE 0 END AS is_pit_lap,
-        CAST(row_number() OVER (PARTITION BY race_id, lap_number ORDER BY cum_time, driver)
-            AS INTEGER) AS position
-    FROM w1
-),
-w3 AS (
-    SELECT *,
-        coalesce(min(CASE WHEN is_pit_lap = 1 THEN lap_number END) OVER (
-            PARTITION BY race_id, driver ORDER BY lap_number
-            ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) - lap_number,
-            laps_remaining) AS laps_to_pit,
-        lead(position) OVER (PARTITION BY race_id, driver ORDER BY lap_number) AS next_position,
-        CASE WHEN row_number() OVER by_name = 1 THEN 1.0
-            ELSE lap_time - lag(lap_time) OVER by_name END AS raw_gap,
-        median(lap_time) OVER (PARTITION BY race_id, lap_number) AS lap_med,
-        median(lap_time) OVER (PARTITION BY race_id) AS race_med
-    FROM w2
-    WINDOW by_name AS (PARTITION BY race_id, lap_number ORDER BY driver)
-)
-SELECT race_id, driver, lap_number, lap_time, fuel_consumed, driving_style, lap_time_delta,
-    deg_rate_roll3, fuel_load_pct, laps_to_pit, position,
-    CAST(CASE WHEN position - next_position >= 1 THEN 1 ELSE 0 END AS INTEGER) AS overtake_success,
-    greatest(least(raw_gap, 5), -5) AS gap_ahead,
-    CAST(CASE WHEN lap_med > 1.2 * race_med THEN 1 ELSE 0 END AS INTEGER) AS is_sc_lap,
-    CAST(CASE WHEN stint_change > 0 AND lap_med > 1.2 * race_med THEN 1 ELSE 0 END AS INTEGER)
-        AS pitted_under_sc
-FROM w3
+-- All model features of the clean laps (the wide table is bound as "lap_table").
+SELECT race_id, season, round, driver, lap_number, lap_time, tyre_life, stint, compound,
+    mean_throttle, mean_speed, compound_SOFT, compound_MEDIUM, compound_HARD,
+    compound_INTERMEDIATE, compound_WET, fuel_consumed, driving_style, lap_time_delta,
+    deg_rate_roll3, total_laps, laps_remaining, fuel_load_pct, stint_change, is_pit_lap,
+    laps_to_pit, cum_time, position, next_position, position_change, overtake_success,
+    gap_ahead, tyre_delta, speed_delta, is_sc_lap, position_5_later, sc_position_change,
+    pitted_under_sc
+FROM lap_table

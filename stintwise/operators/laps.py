@@ -8,6 +8,8 @@ and all windows (per car, per lap, per race) run on that partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,9 @@ CLEAN_COLUMNS = [
     "compound_WET", "fuel_consumed", "driving_style",
 ]
 
+# Telemetry statistics that only some models use.
+TELEMETRY_EXTRAS = ["std_throttle", "mean_brake", "std_brake", "max_speed"]
+
 # Era boundaries by season, as used for slicing and era standardisation.
 ERA_PRE_2010 = "pre-2010 (NA)"
 ERA_2010_2013 = "2010-2013 (V8 KERS)"
@@ -59,14 +64,16 @@ def race_session_rows(session_laps: DataFrame, require: tuple[str, ...] = ("driv
 
 
 def clean_laps(session_laps: DataFrame, car_samples: DataFrame,
-               extra_compounds: list[str] | None = None) -> DataFrame:
+               extra_compounds: list[str] | None = None,
+               telemetry: Sequence[str] = ()) -> DataFrame:
     """Plausible complete race laps with compound flags, fuel use and style.
 
     Race-session laps are joined to the race-session telemetry summary on
     ``(race_id, driver, lap_number)``; rows need a lap time, tyre life,
     compound and mean throttle, with ``60 < lap_time < 200`` s.
     ``compound_<NAME>`` flags the upper-cased compound for the five standard
-    names (and any names passed in ``extra_compounds``).
+    names (and any names passed in ``extra_compounds``). ``telemetry`` names further
+    columns of the telemetry summary to keep.
     ``fuel_consumed = 1.8 * mean_throttle / 70``. ``driving_style`` is 0 below
     the exact 0.33 quantile of mean throttle over all kept rows, 2 above the
     0.66 quantile and 1 otherwise.
@@ -79,7 +86,7 @@ def clean_laps(session_laps: DataFrame, car_samples: DataFrame,
     summary = (telemetry_lap_summary(car_samples.where(F.col("session_type") == "R"),
                                      partition_by=["race_id", "driver", "lap_number"])
                .select("race_id", "driver", F.col("lap_number").alias("_lap"),
-                       "mean_throttle", "mean_speed"))
+                       "mean_throttle", "mean_speed", *telemetry))
     lap = F.col("lap_number")
     sessions = session_laps.withColumn(
         "_lap", F.when(lap == F.floor(lap), lap.cast("int")))
@@ -93,7 +100,7 @@ def clean_laps(session_laps: DataFrame, car_samples: DataFrame,
              for name in STANDARD_COMPOUNDS + list(extra_compounds or [])]
     base = kept.select("race_id", "season", "round", "driver", "lap_number", "lap_time",
                        "tyre_life", "stint", "compound", "mean_throttle", "mean_speed",
-                       *flags,
+                       *flags, *telemetry,
                        (F.lit(1.8) * F.col("mean_throttle") / 70).alias("fuel_consumed"))
     cuts = exact_percentiles(base, "mean_throttle", [0.33, 0.66], names=["_q33", "_q66"])
     return (attach_row(base, cuts.drop("n"))
@@ -191,10 +198,8 @@ LAP_POSITION_COLUMNS = ["race_id", "driver", "lap_number", "cum_time", "position
                         "tyre_delta", "speed_delta"]
 SAFETY_CAR_COLUMNS = ["race_id", "driver", "lap_number", "is_sc_lap", "position_5_later",
                       "sc_position_change", "pitted_under_sc"]
-LAP_FEATURE_COLUMNS = ["race_id", "driver", "lap_number", "lap_time", "fuel_consumed",
-                       "driving_style", "lap_time_delta", "deg_rate_roll3", "fuel_load_pct",
-                       "laps_to_pit", "position", "overtake_success", "gap_ahead", "is_sc_lap",
-                       "pitted_under_sc"]
+LAP_FEATURE_COLUMNS = [*CLEAN_COLUMNS, *LAP_DELTA_COLUMNS[3:], *LAP_POSITION_COLUMNS[3:],
+                       *SAFETY_CAR_COLUMNS[3:]]
 
 
 def stint_features(session_laps: DataFrame, fuel_rate: float) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stintwise.functions.frames import numbered
 from stintwise.functions.parsing import (blank_to_null, dict_text_entry, parse_race_key,
                                          race_key, strip)
 
@@ -128,16 +129,15 @@ def driver_directory(drivers: DataFrame, results: DataFrame, lap_timings: DataFr
 def race_catalog(lap_timings: DataFrame, races: DataFrame) -> DataFrame:
     """Races with lap data, with name and circuit when known, in calendar order.
 
-    The distinct race list is small (one row per race), so the calendar
-    ordinal is a single ordered window over it.
+    Races are numbered within their season, and the seasons before it are added.
     """
     listed = lap_timings.groupBy("race_id").agg(F.min("season").alias("season"),
                                                 F.min("round").alias("round"))
     named = listed.join(races.select("race_id", strip("race_name").alias("race_name"),
                                      "circuit_ref"), "race_id", "left")
-    order = Window.orderBy("season", "round", "race_id")
-    return named.select("race_id", "season", "round", "race_name", "circuit_ref",
-                        F.row_number().over(order).cast("int").alias("ordinal"))
+    return numbered(named, [], F.col("season"), ["round", "race_id"]).select(
+        "race_id", "season", "round", "race_name", "circuit_ref",
+        F.col("number").cast("int").alias("ordinal"))
 
 
 def sanitize_records(df: DataFrame) -> DataFrame:

@@ -8,14 +8,16 @@ its partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stintwise.functions.frames import attach_row, safe_std
+from stintwise.functions.frames import attach_row, numbered, safe_std
 from stintwise.functions.parsing import date_or_null
 from stintwise.functions.stats import exact_percentiles
+from stintwise.operators.bias import circuit_type
 
 TRAINING_COLUMNS = ["race_id", "driver_id", "lap_number", "year", "circuit_ref", "race_name",
                     "lap_time_ms", "gap_to_car_ahead_ms", "lap_time_delta", "gap_delta",
@@ -228,35 +230,36 @@ def date_split(base: DataFrame, races: DataFrame, train_end: str, val_end: str)
                     "complete", "undated"))
 
 
-def stratified_split(races: DataFrame, test_fraction: float, seed: int) -> DataFrame:
-    """Races split into train and test in proportion within each circuit type.
+def stratified_split(races: DataFrame, fractions: Sequence[float], seed: int) -> DataFrame:
+    """Races split into train, val and test in proportion within each circuit type.
 
-    Within a stratum races are ranked by a seeded hash of ``race_id``; the
-    first ``round(n * f)`` are test. The race list is small, so ranking each
-    of the three strata in one partition is cheap.
+    Races of a stratum are numbered by a seeded hash of ``race_id``; the first go to train
+    and the last to test. The bounds are rounded, so each split is within one race of its
+    fraction.
     """
-    from stintwise.operators.bias import circuit_type
-
-    rows = races.select("race_id", circuit_type("circuit_ref").alias("stratum")).distinct()
-    order = Window.partitionBy("stratum").orderBy(hash_unit(seed, "race_id"), "race_id")
-    sized = (rows.withColumn("_r", F.row_number().over(order))
-             .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("stratum"))))
-    k = F.floor(F.col("_n") * F.lit(float(test_fraction)) + 0.5)
-    return sized.select("race_id", "stratum",
-                        F.when(F.col("_r") <= k, "test").otherwise("train").alias("split"))
+    if len(fractions) != 3 or abs(sum(fractions) - 1) > 1e-9:
+        raise ValueError("fractions of train, val and test must add up to 1")
+    rows = races.select("race_id", circuit_type("circuit_ref").alias("stratum")).distinct().withColumn(
+        "_unit", hash_unit(seed, "race_id"))
+    placed = numbered(rows, ["stratum"], F.floor(F.col("_unit") * 64), ["_unit", "race_id"])
+    first, second = (F.round(F.col("total") * F.lit(float(share)))
+                     for share in (fractions[0], 1 - fractions[2]))
+    return placed.select("race_id", "stratum", F.when(F.col("number") <= first, "train")
+                         .when(F.col("number") <= second, "val").otherwise("test").alias("split"))
 
 
 def training_shards(base: DataFrame, shards: int) -> DataFrame:
-    """Contiguous chronological race ranges, remainder to the first shards.
-
-    Only the distinct race list is ranked in one partition.
-    """
+    """Contiguous chronological race ranges of equal size, remainder to the first shards."""
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    racelist = base.select("race_id", F.col("year").alias("season"), "round").distinct()
-    order = Window.orderBy("season", "round", "race_id")
-    return racelist.select("race_id", "season", "round",
-                           (F.ntile(shards).over(order) - 1).cast("int").alias("shard"))
+    races = base.select("race_id", F.col("year").alias("season"), "round").distinct()
+    placed = numbered(races, [], F.col("season"), ["round", "race_id"])
+    size, more = F.expr(f"total div {shards}"), F.col("total") % shards
+    at = F.col("number") - 1
+    in_large = at < more * (size + 1)
+    shard = F.when(in_large, at / (size + 1)).otherwise(
+        more + (at - more * (size + 1)) / F.greatest(size, F.lit(1)))
+    return placed.select("race_id", "season", "round", F.floor(shard).cast("int").alias("shard"))
 
 
 def training_readiness(races: DataFrame, lap_timings: DataFrame, pit_stops: DataFrame,
@@ -276,19 +279,9 @@ def training_readiness(races: DataFrame, lap_timings: DataFrame, pit_stops: Data
                       ((F.col("races") >= min_races) & (F.col("laps") > 0)).alias("passed"))
 
 
-def dataset_manifest(datasets: Sequence[tuple[str, DataFrame, DataFrame]]) -> DataFrame:
-    """Rows, column count and sorted seasons of each written dataset.
-
-    Each entry is ``(name, dataset, seasons)`` where ``seasons`` is the
-    dataset's rows with a ``season`` column (taken through ``race_id`` when
-    the dataset has none of its own).
-    """
-    out = None
-    for name, df, with_season in datasets:
-        part = with_season.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sort_array(F.collect_set("season")).alias("seasons")).select(
-            F.lit(name).alias("dataset"), "rows", F.lit(len(df.columns)).alias("columns"),
-            "seasons")
-        out = part if out is None else out.unionByName(part)
-    return out
+def dataset_manifest(datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, number of columns and sorted seasons of each dataset, which has a ``season``."""
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count("*").alias("rows"), F.sort_array(F.collect_set("season")).alias("seasons"))
+        .select(F.lit(name).alias("dataset"), "rows", F.lit(len(df.columns)).alias("columns"),
+                "seasons") for name, df in datasets.items()])

@@ -36,6 +36,12 @@ def as_report(df: DataFrame, report: str, dataset_col: str = "dataset") -> DataF
                      F.to_json(F.struct(*others)).alias("payload"))
 
 
+def check_reports(results: DataFrame) -> DataFrame:
+    """Check results as report rows, one for each dataset and check."""
+    return results.select("dataset", F.col("check").alias("report"), F.to_json(F.struct(
+        "passed", "critical", "failed_rows", "total_rows")).alias("payload"))
+
+
 def _exists(path: str) -> bool:
     if "://" in path and not path.startswith("file:"):
         return True

@@ -43,7 +43,8 @@ def test_race_totals_matches_sql(spark, data_dir, scale):
 
 
 def lap_features_sql():
-    return bind("clean", sql("operators/clean_laps.sql"), sql("operators/lap_features.sql"))
+    wide = bind("clean", sql("operators/clean_laps.sql"), sql("operators/lap_feature_table.sql"))
+    return bind("lap_table", wide, sql("operators/lap_features.sql"))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stintwise.jobs import features, quality, training
+from stintwise.functions import frames
+from stintwise.jobs import features, quality, results, training
 from stintwise.models import metrics
 from stintwise.operators import laps as lp
 from stintwise.operators import training as tr
+from stintwise.operators.tasks import TASKS
 from stintwise.sources import stores
 from stintwise.sources.tables import Tables
 
@@ -73,11 +75,15 @@ def test_stratified_split_counts(spark, data_dir):
     rows = [(i, "monaco_x" if i % 3 == 0 else ("marina_bay" if i % 3 == 1 else "spa"))
             for i in range(61)]
     races = spark.createDataFrame(rows, "race_id long, circuit_ref string")
-    out = tr.stratified_split(races, 0.3, 5).groupBy("stratum").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("split") == "test").alias("t")).collect()
+    split = tr.stratified_split(races, (0.6, 0.1, 0.3), 5)
+    again = tr.stratified_split(races.orderBy(F.desc("race_id")).repartition(7), (0.6, 0.1, 0.3), 5)
+    assert sorted(split.collect()) == sorted(again.collect())
+    out = split.groupBy("stratum").pivot("split", ["train", "val", "test"]).count().na.fill(0).collect()
     assert {r["stratum"] for r in out} == {"street", "mixed", "permanent"}
     for r in out:
-        assert abs(r["t"] - r["n"] * 0.3) <= 1
+        n = r["train"] + r["val"] + r["test"]
+        for name, share in (("train", 0.6), ("val", 0.1), ("test", 0.3)):
+            assert abs(r[name] - n * share) <= 1
 
 
 def test_report_store_replaces_only_written_datasets(spark, data_dir, scratch):
@@ -165,3 +171,34 @@ def test_lap_features_laws(spark, data_dir):
     gaps = df.groupBy("race_id", "lap_number").agg(F.max("position").alias("m"),
                                                     F.count(F.lit(1)).alias("n"))
     assert gaps.where("m != n").count() == 0
+
+
+def test_numbers_run_through_all_parts(spark):
+    rows = [(None if i % 5 == 0 else i % 3, i % 4, i) for i in range(80)]
+    df = spark.createDataFrame(rows, "g int, part int, id int").repartition(5)
+    found = {r.id: (r.number, r.total) for r in frames.numbered(df, ["g"], F.col("part"), ["id"]).collect()}
+    for g in {r[0] for r in rows}:
+        own = sorted((r[1], r[2]) for r in rows if r[0] == g)
+        assert [found[i] for _, i in own] == [(k + 1, len(own)) for k in range(len(own))]
+
+
+def test_no_task_orders_all_races(spark, sf001):
+    for job in (results.race_catalog, training.training_shards, training.stratified_split):
+        plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert "_part#" in plan and "ntile" not in plan
+
+
+def test_task_datasets_hold_every_target(spark, sf01):
+    found = training.task_datasets(spark, sf01)
+    t = Tables(spark, sf01)
+    wide = lp.lap_feature_table(lp.clean_laps(t.session_laps, t.car_samples,
+                                              telemetry=lp.TELEMETRY_EXTRAS))
+    counts = {r.task: r["count"] for r in found.groupBy("task").count().collect()}
+    assert set(counts) == set(TASKS)
+    want = wide.agg(*[F.count(t.target).alias(n) for n, t in TASKS.items() if t.table == "laps"]).first()
+    assert {n: counts[n] for n in want.asDict()} == want.asDict()
+    lap = wide.where("sc_position_change is not null").first()
+    row = found.where((F.col("task") == "safety_car") & (F.col("race_id") == lap.race_id)
+                      & (F.col("driver") == lap.driver) & (F.col("lap_number") == lap.lap_number)).first()
+    assert row.target == lap.sc_position_change
+    assert row.features == [None if lap[f] is None else float(lap[f]) for f in TASKS["safety_car"].features]
