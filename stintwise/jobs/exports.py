@@ -26,6 +26,7 @@ from stintwise.plans import transitions as rl
 from stintwise.session import ensure_checkpoint_dir
 from stintwise.sources.lake import write_partitioned
 from stintwise.sources.tables import Tables
+from stintwise.sources.versions import VersionStore
 
 
 def _json(spark: SparkSession, payload: dict, path: str) -> str:
@@ -37,7 +38,8 @@ def _json(spark: SparkSession, payload: dict, path: str) -> str:
 
 
 def _rows_json(df: DataFrame, path: str) -> str:
-    df.coalesce(1).write.mode("overwrite").json(path)
+    # Only the finished rows go to one task, not the stage that makes them.
+    df.repartition(1).write.mode("overwrite").json(path)
     return path
 
 
@@ -117,18 +119,24 @@ def export_training_features(spark: SparkSession, root: str, out: str) -> dict:
 
 
 def export_shards(spark: SparkSession, root: str, out: str, shards: int = 4) -> dict:
-    """Lap rows partitioned by shard, with one manifest row per shard."""
+    """Lap rows partitioned by shard, with one manifest row per shard.
+
+    The shards are a new version of the store ``out/shards``, so those of an earlier export
+    with more shards don't mix with them.
+    """
     ensure_checkpoint_dir(spark)
     base = training.base(spark, root).checkpoint(eager=True)
     plan = tr.training_shards(base, shards)
     laps = base.select(*tr.TRAINING_COLUMNS).join(plan.select("race_id", "shard"), "race_id")
-    path = os.path.join(out, "shards")
-    rows = write_partitioned(laps, path, ["shard"])
-    manifest = laps.groupBy("shard").agg(
+    store = VersionStore(spark, os.path.join(out, "shards"))
+    version = store.release(laps, f"{shards} shards", ["shard"])
+    written = store.read(version)
+    manifest = written.groupBy("shard").agg(
         F.sort_array(F.collect_set("race_id")).alias("races"),
         F.count(F.lit(1)).alias("rows"))
     manifest_path = _rows_json(manifest, os.path.join(out, "shard_manifests"))
-    return {"shards": path, "rows": rows, "manifests": manifest_path}
+    return {"shards": store.path, "version": version, "rows": written.count(),
+            "manifests": manifest_path}
 
 
 def export_dataset_manifest(spark: SparkSession, root: str, out: str) -> dict:
