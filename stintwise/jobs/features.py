@@ -81,3 +81,8 @@ def approx_driving_style(spark: SparkSession, root: str) -> DataFrame:
     """Driving style from approximate throttle tertiles."""
     t = Tables(spark, root)
     return lp.approx_driving_style(lp.clean_laps(t.session_laps, t.car_samples))
+
+
+def lap_gear_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Gear changes and brake applications of every lap."""
+    return tm.lap_gear_changes(Tables(spark, root).car_samples).drop("std_throttle")

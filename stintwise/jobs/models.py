@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.jobs.features import lap_feature_table
+from stintwise.jobs.state import state_of_seasons
 from stintwise.jobs.training import base as training_base
 from stintwise.models import documented as dm
 from stintwise.models import metrics as mt
@@ -136,8 +137,7 @@ def driver_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_validation(spark: SparkSession, root: str) -> DataFrame:
     """Driver profiles checked against observed laps."""
-    laps = _lap_table(spark, root)
-    return dm.profile_validation(laps, dm.driver_profiles(laps))
+    return dm.profile_validation(_lap_table(spark, root))
 
 
 def style_model(spark: SparkSession, root: str) -> DataFrame:
@@ -169,7 +169,7 @@ def trainer_features(spark: SparkSession, root: str) -> DataFrame:
         "race_id", "driver", "lap_number", "track_temp").dropDuplicates(
         ["race_id", "driver", "lap_number"])
     return dm.trainer_features(laps.join(temps, ["race_id", "driver", "lap_number"], "left"),
-                               t.car_samples, t.races)
+                               t.car_samples, t.races, t.session_laps)
 
 
 def task_models(spark: SparkSession, root: str) -> DataFrame:
@@ -183,10 +183,8 @@ def task_models(spark: SparkSession, root: str) -> DataFrame:
 def outcome_accuracy(spark: SparkSession, root: str,
                      seasons: Sequence[int] = (2024,)) -> DataFrame:
     """Predicted against actual finishing orders of the default strategy backtest."""
-    from stintwise.operators.state import state_vectors as build_state
-
     t = Tables(spark, root)
-    state = build_state(t.lap_timings, t.pit_stops, t.session_laps, t.drivers)
+    state = state_of_seasons(t, seasons)
     cars = sg.backtest_cars(state, seasons)
     actual = (rs.result_driver_ids(t.race_results.distinct())
               .where(F.col("driver_id").isNotNull()).select("race_id", "driver_id", "position"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.jobs.features import lap_features
+from stintwise.jobs.state import state_of_seasons
 from stintwise.operators import laps as lp
 from stintwise.operators import results as rs
 from stintwise.operators import tasks as tk
@@ -127,7 +128,7 @@ def task_datasets(spark: SparkSession, root: str) -> DataFrame:
 def rl_transitions(spark: SparkSession, root: str,
                    seasons: Sequence[int] = tuple(range(2018, 2025))) -> DataFrame:
     """State-action-reward transitions between consecutive laps."""
-    return rl.rl_transitions(_state(Tables(spark, root)), seasons)
+    return rl.rl_transitions(state_of_seasons(Tables(spark, root), seasons), seasons)
 
 
 def transition_counts(spark: SparkSession, root: str,
@@ -135,4 +136,4 @@ def transition_counts(spark: SparkSession, root: str,
     """Transitions per race, 0 for races without data."""
     t = Tables(spark, root)
     chosen = t.races.where(F.col("season").isin(*seasons))
-    return rl.transition_counts(rl.rl_transitions(_state(t), seasons), chosen)
+    return rl.transition_counts(rl.rl_transitions(state_of_seasons(t, seasons), seasons), chosen)

@@ -58,6 +58,23 @@ def telemetry_lap_summary(samples: DataFrame, with_season: bool = False,
             .agg(*lap_summary_aggregates()))
 
 
+def lap_gear_changes(samples: DataFrame) -> DataFrame:
+    """Samples, gear changes and brake applications per car, session and lap.
+
+    Samples are compared with the one before in the same lap, in order of ``sample_ts``. The
+    first of a lap has none before it, so a brake held over the line counts once.
+    """
+    before = Window.partitionBy(*LAP_GROUP).orderBy("sample_ts")
+    return (samples.where(F.col("lap_number").isNotNull()).repartition(*LAP_GROUP)
+            .dropDuplicates(SAMPLE_KEY + ["lap_number"])
+            .withColumn("_shifted", F.col("n_gear") != F.lag("n_gear").over(before))
+            .withColumn("_pressed", F.col("brake") & ~F.lag("brake").over(before))
+            .groupBy(*LAP_GROUP).agg(F.count("*").alias("samples"),
+                                     F.count_if("_shifted").alias("gear_changes"),
+                                     F.count_if("_pressed").alias("brake_applications"),
+                                     F.stddev_samp("throttle").alias("std_throttle")))
+
+
 def interpolate_gaps(samples: DataFrame, column: str = "speed", limit: int = 10,
                      bucket_minutes: int = 10) -> DataFrame:
     """Fill short runs of missing values in a car's trace by a straight line.
