@@ -1,14 +1,16 @@
 """Model training, scoring and evaluation jobs over the tables under a root folder.
 
-Fitting the blended strategy model is the expensive step, so a fitted model
-is kept per session and table folder for the life of the process and reused
-by the scoring, metrics, importance and round-trip jobs.
+Fitting is the expensive step. ``strategy_fit`` and ``urgency_fit`` return what they
+fitted; pass it on as ``fitted`` to score, evaluate or store the same model in several
+jobs. A job without it fits its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +23,24 @@ from stintwise.models import strategy as sm
 from stintwise.operators import laps as lp
 from stintwise.operators import results as rs
 from stintwise.operators import telemetry as tm
+from stintwise.operators.training import circuit_codes
 from stintwise.plans import strategy as sg
 from stintwise.session import ensure_checkpoint_dir, work_dir
 from stintwise.sources.tables import Tables
 
-_FITTED: dict = {}
+
+class StrategyFit(NamedTuple):
+    """Prepared laps and the model fitted on them, None without training rows."""
+    frame: DataFrame
+    model: PipelineModel | None
+
+
+class UrgencyFit(NamedTuple):
+    """Lap sequences, the statistics that standardised them, and the model or None."""
+    sequences: DataFrame
+    statistics: DataFrame
+    model: PipelineModel | None
+
 
 # Error-report parameters when none are given: tolerance in label units and
 # the validation MAE to compare against.
@@ -33,50 +48,49 @@ DEFAULT_TOLERANCE = 1.0
 DEFAULT_BASELINE_MAE = 1.0
 
 
-def _key(spark: SparkSession, root: str, what: str):
-    return (id(spark), root, what)
+def strategy_frame(spark: SparkSession, root: str) -> DataFrame:
+    """The strategy model's features, label and split, written to the shared folder.
+
+    The frame feeds the fit and several reports; the checkpoint cuts its lineage, so a
+    lost executor does not replay the whole state and feature build.
+    """
+    ensure_checkpoint_dir(spark)
+    return sm.strategy_frame(training_base(spark, root)).checkpoint(eager=True)
 
 
-def strategy_fit(spark: SparkSession, root: str):
-    """(frame, fitted model or None) for the tables under ``root``."""
-    k = _key(spark, root, "strategy")
-    if k not in _FITTED:
-        # The frame feeds the fit and several reports; a reliable checkpoint in
-        # the shared folder cuts its lineage so a lost executor does not
-        # replay the whole state and feature build.
-        ensure_checkpoint_dir(spark)
-        frame = sm.strategy_frame(training_base(spark, root)).checkpoint(eager=True)
-        _FITTED[k] = (frame, sm.fit_strategy(frame))
-    return _FITTED[k]
+def strategy_fit(spark: SparkSession, root: str, params: dict | None = None) -> StrategyFit:
+    """The strategy model fitted on the tables; ``params`` replace boosting settings."""
+    frame = strategy_frame(spark, root)
+    return StrategyFit(frame, sm.fit_strategy(frame, params))
 
 
-def strategy_model(spark: SparkSession, root: str) -> DataFrame:
+def strategy_model(spark: SparkSession, root: str, fitted: StrategyFit | None = None) -> DataFrame:
     """Blended boosted strategy score for every training lap."""
-    frame, model = strategy_fit(spark, root)
+    frame, model = fitted or strategy_fit(spark, root)
     return sm.score_strategy(model, frame)
 
 
-def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
+def regression_metrics(spark: SparkSession, root: str, fitted: StrategyFit | None = None) -> DataFrame:
     """Quality of the strategy score on the held-out season."""
-    scored = strategy_model(spark, root).where(F.col("split") == "eval")
+    scored = strategy_model(spark, root, fitted).where(F.col("split") == "eval")
     return mt.regression_metrics(scored, "label", "strategy_score_pred")
 
 
-def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+def feature_importance(spark: SparkSession, root: str, fitted: StrategyFit | None = None) -> DataFrame:
     """Feature importances of the two blended strategy regressors."""
-    _, model = strategy_fit(spark, root)
-    return sm.feature_importance(model, spark)
+    return sm.feature_importance((fitted or strategy_fit(spark, root)).model, spark)
 
 
-def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+def model_roundtrip(spark: SparkSession, root: str, fitted: StrategyFit | None = None) -> DataFrame:
     """Predictions of the fitted strategy model before and after a save and reload."""
-    frame, model = strategy_fit(spark, root)
+    fitted = fitted or strategy_fit(spark, root)
+    frame, model = fitted
     keep = ["race_id", "driver_id", "lap_number"]
     if model is None:
         none = F.lit(None).cast("double")
         return frame.select(*keep, none.alias("pred_before"), none.alias("pred_after"))
     folder = work_dir(spark, "strategy-model")
-    metrics = regression_metrics(spark, root).first().asDict()
+    metrics = regression_metrics(spark, root, fitted).first().asDict()
     sm.save_with_card(model, folder, metrics, spark)
     reloaded = sm.load_model(folder)
     before = model.transform(frame).select(*keep, F.col("strategy_score_pred").alias("pred_before"))
@@ -87,42 +101,39 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 def tune_model(spark: SparkSession, root: str) -> DataFrame:
     """Twenty-trial search of boosted-tree settings on the strategy features."""
-    frame, _ = strategy_fit(spark, root)
-    from stintwise.operators.training import circuit_codes
-
-    prepared = frame.join(circuit_codes(frame), "circuit_ref", "left")
+    frame = strategy_frame(spark, root)
+    prepared = frame.join(F.broadcast(circuit_codes(frame)), "circuit_ref", "left")
     return dm.tune_model(prepared, sm.STRATEGY_FEATURES)
 
 
 def error_report(spark: SparkSession, root: str, tolerance: float = DEFAULT_TOLERANCE,
-                 baseline_mae: float = DEFAULT_BASELINE_MAE) -> DataFrame:
+                 baseline_mae: float = DEFAULT_BASELINE_MAE,
+                 fitted: StrategyFit | None = None) -> DataFrame:
     """Strategy-score error by tyre compound on the held-out season."""
-    frame, _ = strategy_fit(spark, root)
-    scored = strategy_model(spark, root).where(F.col("split") == "eval").join(
-        frame.select("race_id", "driver_id", "lap_number", "tire_compound"),
+    fitted = fitted or strategy_fit(spark, root)
+    scored = strategy_model(spark, root, fitted).where(F.col("split") == "eval").join(
+        fitted.frame.select("race_id", "driver_id", "lap_number", "tire_compound"),
         ["race_id", "driver_id", "lap_number"])
     return mt.error_report(scored, tolerance, baseline_mae)
 
 
-def urgency_fit(spark: SparkSession, root: str):
-    k = _key(spark, root, "urgency")
-    if k not in _FITTED:
-        seqs, stats = sm.urgency_frame(training_base(spark, root))
-        ensure_checkpoint_dir(spark)
-        seqs = seqs.checkpoint(eager=True)
-        _FITTED[k] = (seqs, stats, sm.fit_urgency(seqs))
-    return _FITTED[k]
+def urgency_fit(spark: SparkSession, root: str, params: dict | None = None) -> UrgencyFit:
+    """The pit classifier fitted on the tables; ``params`` replace boosting settings."""
+    sequences, statistics = sm.urgency_frame(training_base(spark, root))
+    ensure_checkpoint_dir(spark)
+    sequences = sequences.checkpoint(eager=True)
+    return UrgencyFit(sequences, statistics, sm.fit_urgency(sequences, params))
 
 
-def pit_urgency_model(spark: SparkSession, root: str) -> DataFrame:
+def pit_urgency_model(spark: SparkSession, root: str, fitted: UrgencyFit | None = None) -> DataFrame:
     """Stop probability from the last ten laps, with the urgent-stop flag."""
-    seqs, _, model = urgency_fit(spark, root)
-    return sm.score_urgency(model, seqs)
+    fitted = fitted or urgency_fit(spark, root)
+    return sm.score_urgency(fitted.model, fitted.sequences)
 
 
-def classifier_metrics(spark: SparkSession, root: str) -> DataFrame:
+def classifier_metrics(spark: SparkSession, root: str, fitted: UrgencyFit | None = None) -> DataFrame:
     """Quality of the pit classifier on the held-out season."""
-    scored = pit_urgency_model(spark, root).where(F.col("split") == "eval")
+    scored = pit_urgency_model(spark, root, fitted).where(F.col("split") == "eval")
     return mt.classifier_metrics(scored, "label", "urgency")
 
 
