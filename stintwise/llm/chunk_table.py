@@ -63,8 +63,9 @@ def apply_once(blocks: DataFrame, n_shares: int, split: Callable[[str], list[str
     """``build(documents, chunks, values)`` for each block of ``in_blocks``.
 
     ``split`` cuts a text into chunks and ``work`` gives a value for each of a list of
-    distinct chunks. Neither chunks nor values hold spaces. ``chunks`` has the numbers of each document's chunks in ``values``. Texts are not null. The distinct
-    chunks are worked on in ``n_shares`` shares.
+    distinct chunks. Neither chunks nor values hold spaces. ``chunks`` has the numbers of
+    each document's chunks in ``values``. Texts are not null. The distinct chunks are worked
+    on in ``n_shares`` shares.
     """
     def shared(chunks: Iterable[str]) -> dict[int, list[str]]:
         """Chunks by share, in an order that doesn't depend on that of the documents."""
