@@ -111,12 +111,3 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
     if not by:
         result = result.drop("_all")
     return result
-
-
-def global_percentiles(df: DataFrame, value: str, probs: Sequence[float],
-                       accuracy: int = DEFAULT_ACCURACY) -> list[float | None]:
-    """Exact quantiles of a whole column as Python floats (one small row to the driver)."""
-    row = exact_percentiles(df, value, probs, accuracy=accuracy).first()
-    if row is None:
-        return [None] * len(probs)
-    return [row[f"q{i}"] for i in range(len(probs))]
