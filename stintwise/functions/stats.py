@@ -4,10 +4,12 @@ Spark's exact ``percentile`` buffers every value of a group inside one task,
 which does not survive a group holding a large share of a big table. The
 operator here is exact with bounded memory: an approximate sketch
 (``percentile_approx`` with rank error ``1/accuracy``) brackets each wanted
-rank, rows below the bracket are only counted, and just the bracket values
-are ranked with a cumulative window. The bracket holds about
+rank, and rows below the bracket are only counted. The bracket holds about
 ``6 * n / accuracy`` values per group (the whole group when it has at most
-``10 * accuracy`` values), whatever the group size.
+``10 * accuracy`` values). Its distinct values are cut into ``RANGES`` ranges of
+about equal size, the ranges are counted, and only those around the wanted rank
+are put in order. So no task ranks more than about ``12 / RANGES / accuracy`` of
+a large group.
 
 The result is interpolated linearly between the two values around rank
 ``(n - 1) * p``, as Spark's ``percentile`` and pandas' ``quantile`` do.
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
 SMALL_GROUP_FACTOR = 10
+RANGES = 64
 
 
 def _interpolate(n: Column, lo_val: Column, hi_val: Column, p: float) -> Column:
@@ -31,6 +34,32 @@ def _interpolate(n: Column, lo_val: Column, hi_val: Column, p: float) -> Column:
     return F.when(n > 0, F.when(lo_pos == hi_pos, lo_val).otherwise(mixed))
 
 
+def _around_rank(counted: DataFrame, keys: list[str], pos: Column, few_groups: bool) -> DataFrame:
+    """The values next to rank ``pos`` (from 0) with ``_cum``, the rows up to each of them.
+
+    ``counted`` has one row for each key and value ``_v`` with its ``count``; a null value
+    stands for the rows below all others.
+    """
+    small = F.broadcast if few_groups else (lambda df: df)
+    cuts = counted.groupBy(*keys).agg(F.percentile_approx(
+        "_v", F.array(*[F.lit(i / RANGES) for i in range(1, RANGES)]), 10 * RANGES).alias("_cuts"))
+    # Values below the bracket fall into range -1.
+    place = F.when(F.col("_v").isNull(), -1).otherwise(
+        F.size(F.filter("_cuts", lambda cut: cut < F.col("_v"))))
+    placed = counted.join(small(cuts), keys).withColumn("_range", place).drop("_cuts")
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(
+        Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(*keys, "n", "_range").agg(F.sum("count").alias("_size")).withColumn(
+        "_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+    near = sizes.where((F.col("_before") <= F.ceil(pos))
+                       & (F.col("_before") + F.col("_size") > F.floor(pos))).select(
+        *keys, "_range", "_before")
+    order = Window.partitionBy(*keys, "_range").orderBy("_v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return placed.join(small(near), [*keys, "_range"]).withColumn(
+        "_cum", F.col("_before") + F.sum("count").over(order))
+
+
 def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
                       by: Sequence[str] = (), names: Sequence[str] | None = None,
                       accuracy: int = DEFAULT_ACCURACY, few_groups: bool = True,
@@ -94,11 +123,9 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
               .select(*keys, "n", F.col("_t.i").alias("_i"),
                       F.when(F.col("_x") >= F.col("_t.a"), F.col("_x")).alias("_v")))
     counted = tagged.groupBy(*keys, "n", "_i", "_v").count()
-    order = Window.partitionBy(*keys, "_i").orderBy(F.col("_v").asc_nulls_first()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumn("_cum", F.sum("count").over(order))
     pos = (F.col("n") - 1) * F.element_at(F.array(*[F.lit(float(p)) for p in probs]),
                                           F.col("_i") + 1)
+    ranked = _around_rank(counted, [*keys, "_i"], pos, few_groups or not by)
     picked = ranked.groupBy(*keys).agg(*[
         F.min(F.when((F.col("_i") == i) & (F.col("_cum") > F.floor(pos)), F.col("_v")))
         .alias(f"_lo{i}") for i in range(k)], *[

@@ -130,7 +130,8 @@ def lap_sequences(base: DataFrame, history: int = 10) -> DataFrame:
     car = _car_order()
     frame = car.rowsBetween(-history, -1)
     feats = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in SEQUENCE_FEATURES])
-    rows = (base.join(circuit_codes(base), "circuit_ref", "left")
+    # The few codes are broadcast, so laps stay where they are, race by race.
+    rows = (base.join(F.broadcast(circuit_codes(base)), "circuit_ref", "left")
             .withColumn("_f", feats)
             .withColumn("history", F.collect_list("_f").over(frame))
             .where(F.size("history") == history))

@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from stintwise.functions.stats import exact_percentiles
+from stintwise.functions.stats import RANGES, _around_rank, exact_percentiles
 
 
 def test_exact_percentiles_match_numpy(spark):
@@ -38,3 +38,15 @@ def test_exact_percentiles_small_and_large_groups(spark):
 def test_exact_percentiles_constant_column(spark):
     df = spark.range(500).select(F.lit(3.5).alias("x"))
     assert exact_percentiles(df, "x", [0.25, 0.9], accuracy=20).first()["q1"] == 3.5
+
+
+def test_only_values_around_the_rank_are_ordered(spark):
+    # Skewed values: most lie close together, a few far off.
+    values = [float(i * i % 9973) ** 4 for i in range(20000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    counted = df.groupBy(F.lit(0).alias("g"), F.col("x").alias("_v")).count().withColumn(
+        "n", F.lit(len(values)))
+    pos = (F.col("n") - 1) * 0.5
+    ranked = _around_rank(counted, ["g"], pos, few_groups=True)
+    assert ranked.count() <= 2 * 1.2 * counted.count() / RANGES + 2
+    assert exact_percentiles(df, "x", [0.5]).first()["q0"] == np.quantile(values, 0.5)
