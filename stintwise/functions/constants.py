@@ -29,6 +29,9 @@ STANDARD_COMPOUNDS = ["SOFT", "MEDIUM", "HARD", "INTERMEDIATE", "WET"]
 # Compound names the lap checks accept.
 VALID_LAP_COMPOUNDS = ["SOFT", "MEDIUM", "HARD", "INTERMEDIATE", "WET", "UNKNOWN"]
 
+# Race, qualifying, sprint, sprint qualifying and practice sessions.
+SESSION_TYPES = ["R", "Q", "S", "SQ", "FP1", "FP2", "FP3"]
+
 
 def canonical_compound(col: Column) -> Column:
     """Upper-case a compound and fold the intermediate alias: INTERMEDIATE is INTER."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stintwise.functions.constants import SESSION_TYPES, VALID_LAP_COMPOUNDS
 from stintwise.operators import bias as bi
 from stintwise.operators import quality as qa
 from stintwise.sources.tables import Tables, landed_table
@@ -20,6 +21,12 @@ def validation_suites(spark: SparkSession, root: str) -> DataFrame:
         "lap_timings", "car_samples", "race_results", "pit_stops")])
 
 
+def unexpected_values(spark: SparkSession, root: str) -> DataFrame:
+    """Compounds and session types of session laps that aren't known ones, with examples."""
+    return qa.unexpected_values(Tables(spark, root).session_laps, {
+        "compound": VALID_LAP_COMPOUNDS, "session_type": SESSION_TYPES})
+
+
 def record_contracts(spark: SparkSession, root: str) -> DataFrame:
     """Validity of race, driver and telemetry rows under their record contracts."""
     frames = {name: landed_table(spark, root, name) for name in ("races", "drivers", "car_samples")}

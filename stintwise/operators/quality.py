@@ -8,7 +8,7 @@ grouped aggregate covers every column.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from functools import reduce
 
@@ -165,6 +165,41 @@ def validation_suites(lap_timings: DataFrame | None, car_samples: DataFrame | No
     return reduce(DataFrame.unionByName, parts)
 
 
+def unexpected_values(df: DataFrame, allowed: Mapping[str, Sequence[str]],
+                      examples: int = 5) -> DataFrame:
+    """For each column of ``allowed``, how many non-null values aren't among its allowed ones.
+
+    ``examples`` are the most frequent of them, ties in order of the value. Equal values are
+    counted before anything else, so the work after the scan grows with the distinct values.
+    A column that the table lacks has no rows and doesn't pass.
+    """
+    present = [c for c in allowed if c in df.columns]
+    columns = df.sparkSession.createDataFrame([(c, c in present) for c in allowed],
+                                              "column_name string, present boolean")
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
+                      (~F.col(c).cast("string").isin(*allowed[c])).alias("odd")) for c in present]
+    # Without any of the columns there is nothing to count.
+    none = "array<struct<column_name: string, value: string, odd: boolean>>"
+    values = df.select(F.inline(F.array(*pairs) if pairs else F.lit(None).cast(none)))
+    counted = values.where("value is not null").groupBy("column_name", "value", "odd").agg(
+        F.count("*").alias("times"))
+    totals = counted.groupBy("column_name").agg(
+        F.sum("times").alias("total"), F.sum(F.when(F.col("odd"), F.col("times"))).alias("failed"),
+        F.count_if("odd").alias("distinct"))
+    order = Window.partitionBy("column_name").orderBy(F.desc("times"), "value")
+    shown = counted.where("odd").withColumn("rank", F.row_number().over(order)).where(
+        F.col("rank") <= examples).groupBy("column_name").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "value"))).alias("shown"))
+    number = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("bigint")
+    return (columns.join(F.broadcast(totals), "column_name", "left")
+            .join(F.broadcast(shown), "column_name", "left")
+            .select("column_name", (F.col("present") & (number("failed") == 0)).alias("passed"),
+                    number("failed").alias("failed_rows"), number("total").alias("total_rows"),
+                    number("distinct").alias("distinct_values"),
+                    F.coalesce(F.col("shown.value"), F.array().cast("array<string>"))
+                    .alias("examples")))
+
+
 def validation_status(report: DataFrame) -> int:
     """1 when any critical check failed, else 0 (one small row to the driver)."""
     row = report.agg(F.count_if(F.col("critical") & ~F.col("passed")).alias("n")).first()

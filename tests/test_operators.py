@@ -243,3 +243,13 @@ def test_profile_columns_skips_nan_in_numeric_summaries(spark):
     assert abs(speed["std_value"] - pd.Series([1.0, 3.0, 8.0, 3.0]).std()) < 1e-12
     assert (label["dtype"], label["rows"], label["nulls"]) == ("string", 6, 2)
     assert label["min_value"] is None and label["median_value"] is None
+
+
+def test_unexpected_values_of_absent_and_empty_columns(spark):
+    df = spark.createDataFrame([("a", None), ("b", None), ("b", None), ("c", None)],
+                               "kind string, flag string")
+    got = {r.column_name: r[1:] for r in quality.unexpected_values(
+        df, {"kind": ["a"], "flag": ["x"], "missing": ["x"]}, examples=1).collect()}
+    assert got == {"kind": (False, 3, 4, 2, ["b"]), "flag": (True, 0, 0, 0, []),
+                   "missing": (False, 0, 0, 0, [])}
+    assert quality.unexpected_values(df, {"missing": ["x"]}).first().passed is False

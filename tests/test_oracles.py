@@ -69,6 +69,7 @@ MORE = [
     ("career_stats", results.career_stats, "operators/career_stats.sql"),
     ("session_files", io.session_files, "sources/session_files.sql"),
     ("session_weather", io.session_weather, "sources/session_weather.sql"),
+    ("unexpected_values", quality.unexpected_values, "operators/unexpected_values.sql"),
 ]
 
 
