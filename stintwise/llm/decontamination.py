@@ -4,16 +4,19 @@ A seed is a fixed mask over ``SPAN`` neighbouring words that ignores some of the
 a passage with replaced words still shares seeds with its source. Seeds of all
 documents are looked up among those of the benchmark items. Around each hit, document
 and item are laid side by side word by word; a match is a stretch of ``STRETCH`` words
-(or the whole of a shorter item) of which at least four fifths are equal.
+(or the whole of a shorter item) of which at least four fifths are equal. An item of
+fewer than ``SPAN`` words has no seeds; it matches a whole line or text with just its
+words, so that a common phrase inside a sentence isn't taken for it.
 
 Words are compared in lower case and without ASCII punctuation. Items are looked up
 in blocks of ``BLOCK_WORDS`` words, each against all documents, so the table that a
-task holds is bounded whatever the size of the benchmark. Null and empty texts and
-items of fewer than ``SPAN`` words match nothing. Repeated rows are reported each.
+task holds is bounded whatever the size of the benchmark. Null texts and texts without
+words match nothing. Repeated rows are reported each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.llm.frames import per_batch, text_key
-from stintwise.llm.texthash import BASE, NOT_LETTERS, HashTable, chunks, mix, word_hashes
+from stintwise.llm.texthash import BASE, NOT_LETTERS, Chunk, HashTable, chunks, mix, word_hashes
 
 SPAN = 8
 MASKS = ((0, 1, 3, 4, 7), (0, 2, 3, 6, 7), (0, 1, 2, 3, 4))
@@ -39,6 +42,18 @@ def _seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     return mix(out)
 
 
+def _sequences(words: np.ndarray, start: np.ndarray, length: np.ndarray
+               ) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of those of the given stretches that have 1 to ``SPAN - 1`` words, and which."""
+    which = np.flatnonzero((length > 0) & (length < SPAN))
+    start, length = start[which], length[which]
+    out = length.astype(np.uint64)
+    for i in range(SPAN - 1):
+        open_ = i < length
+        out[open_] = out[open_] * BASE + words[start[open_] + i]
+    return mix(out), which
+
+
 class Items:
     """The words of some benchmark items and a table of their seeds."""
 
@@ -53,6 +68,8 @@ class Items:
         self.place = place[place + SPAN <= self.ends[item]] if len(place) else place
         self.item = np.searchsorted(self.ends, self.place, side="right")
         self.tables = [HashTable(_seeds(self.words, mask)[self.place]) for mask in MASKS]
+        keys, self.short = _sequences(self.words, self.starts, length)
+        self.whole = HashTable(keys)
 
 
 def _longest_match(equal: np.ndarray) -> int:
@@ -68,6 +85,20 @@ def _longest_match(equal: np.ndarray) -> int:
     return int(equal[np.cumsum(covered)[:-1] > 0].sum())
 
 
+def _whole_matches(chunk: Chunk, words: np.ndarray, first: np.ndarray, items: Items
+                   ) -> Iterator[tuple[int, int]]:
+    """(text, item) where a line or the whole text has just the words of a short item."""
+    begins, _, _ = chunk.words(NOT_LETTERS)
+    breaks = np.searchsorted(begins, np.flatnonzero(chunk.data == 10))
+    edges = np.unique(np.concatenate([first, breaks]))
+    start = np.concatenate([edges[:-1], first[:-1]])
+    keys, which = _sequences(words, start, np.concatenate([np.diff(edges), np.diff(first)]))
+    at, item = items.whole.find(keys)
+    # Texts without words begin where the next one does; the last that begins there has them.
+    text = np.searchsorted(first[:-1], start[which[at]], side="right") - 1
+    yield from zip(text.tolist(), items.short[item].tolist())
+
+
 def _matches(texts: pa.Array, items: Items) -> list[tuple[int, int, int]]:
     """(row, item, equal words) of every match."""
     out: dict[tuple[int, int], int] = {}
@@ -87,6 +118,9 @@ def _matches(texts: pa.Array, items: Items) -> list[tuple[int, int, int]]:
             if n := _longest_match(equal):
                 key = d + chunk.first, i
                 out[key] = max(n, out.get(key, 0))
+        if len(items.short):
+            for d, i in _whole_matches(chunk, words, first, items):
+                out[d + chunk.first, i] = int(items.ends[i] - items.starts[i])
     return [(row, item, n) for (row, item), n in out.items()]
 
 

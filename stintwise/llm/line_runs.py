@@ -90,10 +90,10 @@ class LineRuns:
 
         A text of which common lines make up more than ``max_share`` of the
         characters stays as it is: it is a copy of other documents rather than a
-        page with boilerplate. Adds ``n_lines`` and ``n_dropped``; columns of
-        these names are replaced.
+        page with boilerplate. Adds ``n_lines``, ``n_common`` (common lines, dropped
+        or not) and ``n_dropped``; columns of these names are replaced.
         """
-        docs = docs.drop("n_lines", "n_dropped").select("*", *text_key(F.col(text)))
+        docs = docs.drop("n_lines", "n_common", "n_dropped").select("*", *text_key(F.col(text)))
         placed = per_batch(docs.select(*KEY, F.col(text).alias("text")), _placed_keys,
                            "_t1 long, _t2 long, at int, line long")
         dropped = (placed.join(self.common(min_docs), "line")
@@ -102,6 +102,7 @@ class LineRuns:
         return (docs.join(dropped, KEY, "left")
                 .withColumn("_cut", F.when(F.col("_at").isNotNull(), cut(F.col(text), F.col("_at"))))
                 .withColumn("n_lines", F.size(lines(F.col(text))).cast("long"))
+                .withColumn("n_common", F.coalesce(F.array_size("_at"), F.lit(0)).cast("long"))
                 .withColumn("n_dropped", F.when(F.col("_cut").isNull(), 0)
                             .otherwise(F.size("_at")).cast("long"))
                 .withColumn(text, F.coalesce("_cut", text))

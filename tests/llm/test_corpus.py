@@ -165,6 +165,17 @@ def test_benchmark_passages_with_replaced_words(spark, docs):
     assert left.count() == len(ROWS) + 1 and left.where("doc_id = 50").isEmpty()
 
 
+def test_short_benchmark_items_match_whole_lines(spark):
+    # Made-up questions of fewer words than a seed spans.
+    texts = {1: "What is  two, and TWO?", 2: "Notes\nwhat is two and two\nEnd", 3: "", 4: None,
+             5: "He asked what is two and two today", 6: "\n \n", 7: "Why\nnot?", 8: "why"}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(1, "what is two and two?"), (2, "Why not"), (3, "?"),
+                                   (4, sentence(0, 9))], "item_id long, text string")
+    assert rows(decontamination.contaminated(df, items)) == [
+        (1, 1, 5, 5), (2, 1, 5, 5), (7, 2, 2, 2)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up texts: toxic ones hold one of two marked words among ordinary ones.
     text = lambda i: " ".join(["blarg" if k == 9 and i % 4 == 0 else f"t{(i * 7 + k * k) % 97}"
@@ -282,3 +293,17 @@ def test_pipeline_keeps_one_clean_document_of_each_kind(spark, docs, scratch):
     found = corpus_pipeline.run(spark, scratch).collect()
     assert {r.doc_id for r in found} == {1, 4}
     assert all(r.taken > 0 for r in found)
+
+
+def test_pages_lose_shared_lines_and_copies_stay_whole(spark, scratch):
+    # Made-up pages of which six tenths are the same, and copies with one word replaced in each.
+    frame = f"{sentence(0, 30)}\n{sentence(30, 30)}"
+    own = {i: sentence(1000 * i, 40) for i in range(1, 13)}
+    copy = [sentence(50_000 + 10 * i, 10) for i in range(12)]
+    near = {100 + i: "\n".join(copy).replace(f"w{50_005 + 10 * i}x", "new") for i in range(12)}
+    texts = {**{i: f"{frame}\n{text}" for i, text in own.items()}, **near, 200: frame, 201: None,
+             202: ""}
+    df = spark.createDataFrame([(i, text, "en", "a", 0) for i, text in texts.items()],
+                               "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.lines(spark, df, scratch).collect()}
+    assert got == {**own, **near, 200: "", 201: None, 202: ""}
