@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.llm import (decontamination, line_runs, mixing, near_duplicates, quality_ledger)
-from stintwise.llm.frames import read, stored
+from stintwise.llm.frames import KEY, read, stored, text_key
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,11 +21,25 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that ten of them share.
 
-    A document that mostly consists of such lines is a copy; it stays whole, and the
-    next stage keeps one of each group.
+    Copies consist of such lines, too. So a text that is mostly shared lines stays whole if
+    it is a near-duplicate of another such text, and the next stage keeps one of them. Null
+    and empty texts stay as they are, repeated rows count as copies, and a document left
+    without any line stays with an empty text.
     """
-    cleaned = line_runs.drop_common_lines(docs, min_docs=10, max_share=0.5)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    runs = line_runs.LineRuns(spark)
+    runs.add(docs)
+    cleaned = stored(runs.drop_common(docs, min_docs=10, max_share=0.5), "mostly-own-lines")
+    done = cleaned.where("n_dropped = n_common")
+    shared = cleaned.where("n_dropped < n_common")
+    groups = near_duplicates.near_duplicates(shared)
+    alone = groups.groupBy("component_id").agg(F.count("*").alias("n")).where("n = 1")
+    single = groups.join(alone, "component_id").select(F.col("doc_id").alias("_id"), *KEY)
+    keyed = shared.select("*", *text_key(F.col("text")))
+    is_single = [F.col("_id") == F.col("doc_id"), *(keyed[k] == single[k] for k in KEY)]
+    copies = keyed.join(single, is_single, "left_anti").drop(*KEY)
+    pages = runs.drop_common(keyed.join(single, is_single, "left_semi").drop(*KEY), min_docs=10)
+    return done.unionByName(copies).unionByName(pages).withColumn(
+        "n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
