@@ -27,5 +27,5 @@ def test_no_task_takes_a_growing_share_of_samples(spark):
         F.timestamp_seconds("id").alias("sample_ts"), (F.col("id") % 50).cast("int").alias("lap_number"),
         F.lit(200.0).alias("speed"), F.lit(50.0).alias("throttle"), F.lit(True).alias("brake"),
         F.lit(1).alias("drs"), F.lit(3).alias("n_gear"))
-    for job in (telemetry.telemetry_lap_summary,):
+    for job in (telemetry.telemetry_lap_summary, telemetry.lap_gear_changes):
         assert job(samples).rdd.getNumPartitions() > 100
