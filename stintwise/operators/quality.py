@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stintwise.functions.constants import VALID_LAP_COMPOUNDS
-from stintwise.functions.frames import attach_row
+from stintwise.functions.frames import attach_row, spread
 from stintwise.functions.parsing import clock_seconds, date_or_null, lap_time_ms, timedelta_seconds
 from stintwise.functions.stats import exact_percentiles
 
@@ -305,7 +305,8 @@ def quality_score(df: DataFrame, ranges=TELEMETRY_RANGES) -> DataFrame:
     aggs += [F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)]
     aggs += [F.count_if(F.col(c).isNotNull() & ((F.col(c) < lo) | (F.col(c) > hi)))
              .alias(f"_r{i}") for i, (c, lo, hi) in enumerate(ranges)]
-    counts = attach_row(df.agg(*aggs), df.distinct().agg(F.count(F.lit(1)).alias("_distinct")))
+    counts = attach_row(df.agg(*aggs), spread(df, *cols).distinct().agg(
+        F.count(F.lit(1)).alias("_distinct")))
     rows = F.col("rows")
     null_pct = sum(F.col(f"_n{i}") for i in range(len(cols))) * 100.0 / (rows * len(cols))
     range_pct = sum(F.col(f"_r{i}") for i in range(len(ranges))) * 100.0 / (rows * len(ranges))
