@@ -275,6 +275,19 @@ def test_named_secrets_and_numbers_without_plus_sign(spark):
     assert not any(found[i] for i in range(303, 453))
 
 
+def test_private_formats_are_learned_from_every_candidate(spark, monkeypatch):
+    learned = []
+    fit = personal_data.GBTClassifier.fit
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", lambda self, rows: learned.append(
+        rows.agg(F.sum("weight")).first()[0]) or fit(self, rows))
+    # Made-up addresses and room numbers, more than 20,000 to learn from.
+    df = spark.range(300).select(F.col("id").alias("doc_id"), F.expr(
+        "array_join(transform(sequence(1, 100), i -> concat('a', i, '@b', id, '.org room ', i)), ' ')")
+        .alias("text"))
+    personal_data.personal_data(df).count()
+    assert learned[0] > 60_000
+
+
 def test_no_rows(spark, docs):
     none = docs.where("false")
     assert near_duplicates.near_duplicates(none).count() == 0
