@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stintwise.operators.telemetry import telemetry_lap_summary
 from stintwise.schemas import CAR_SAMPLES
 from stintwise.sources.versions import VersionStore
-from stintwise.streaming import live
+from stintwise.streaming import live, telemetry
 
 START = dt.datetime(2024, 5, 1, 13)
 
@@ -111,3 +111,15 @@ def test_versions_are_whole(spark, scratch):
     assert sorted(map(tuple, store.read().collect()), key=repr) == [(1, "a"), (1, "a"), (2, None)]
     with pytest.raises(ValueError, match="no complete version 4"):
         store.go_back(4)
+
+
+def test_ingest_writes_one_file_a_race(spark, scratch):
+    rows = spark.range(0, 400, 1, 8).selectExpr(
+        "id % 2 as race_id", "2024 as season", "'R' as session_type", "concat('D', id % 20) as driver",
+        "timestamp_seconds(1700000000 + id) as sample_ts", "cast(id % 50 as int) as lap_number")
+    names = {f.name: f.dataType for f in CAR_SAMPLES.fields}
+    rows.select(*[(F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c)
+                  for c, t in names.items()]).write.parquet(f"{scratch}/feed")
+    telemetry.ingest_stream(spark, f"{scratch}/feed", f"{scratch}/table", f"{scratch}/marks")
+    landed = spark.read.parquet(f"{scratch}/table")
+    assert landed.count() == 400 and len(landed.inputFiles()) == 2
