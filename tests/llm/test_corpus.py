@@ -118,6 +118,27 @@ def test_kept_bytes(spark):
     assert kept == {1: text.encode()[300:], 2: b"?"}
 
 
+def test_strings_around_a_shared_phrase_are_not_listed(spark, monkeypatch):
+    # Made up: 30 texts share 100 bytes, and two of them a longer passage.
+    phrase, passage = sentence(0, 20)[:100], sentence(100, 50)
+    texts = [sentence(1000 * i, 40) + phrase + sentence(1000 * i + 500, 40) for i in range(1, 31)]
+    texts += [sentence(50_000, 40) + passage, passage + sentence(60_000, 40)]
+    counts, write = {}, long_matches.stored
+
+    def counted(df, name):
+        out = write(df, name)
+        counts[name] = out.count()
+        return out
+
+    monkeypatch.setattr(long_matches, "stored", counted)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r.removed for r in long_matches.cut_repeated(df).collect()}
+    assert {i for i, spans in found.items() if spans} == {30, 31}
+    assert [(s.start, s.end) for s in found[31]] == [(0, len(passage))]
+    # Around each end of the passage, some groups of neighbouring strings differ.
+    assert counts["strings"] <= 8 * long_matches.GROUP
+
+
 @pytest.mark.parametrize("batches", [1, 6])
 def test_common_lines_go(spark, docs, batches):
     key = lambda line: lower(line.strip(" \t\n\x0b\f\r"))
