@@ -2,6 +2,7 @@
 
 import re
 import textwrap
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from stintwise.llm import (decontamination, licenses, line_runs, long_matches, main_text, mixing,
                            near_duplicates, personal_data, quality_ledger, toxicity)
+from stintwise.llm.frames import stored
 
 GAP = re.compile(r"[\x20\x09-\x0D]+")
 
@@ -75,6 +77,38 @@ def test_chain_of_links_is_one_group(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_components_are_looked_up_once_a_text(spark, monkeypatch):
+    # Made up: near copies of one text, each of which stands in many lists.
+    texts = [(i, LONG.replace(f"w{2 * i}x", "other")) for i in range(40)]
+    placed, place = [], near_duplicates._placed
+
+    def counted(members, found):
+        placed.append((members.count(), members.select("class").distinct().count()))
+        return place(members, found)
+
+    monkeypatch.setattr(near_duplicates, "_placed", counted)
+    df = spark.createDataFrame(texts, "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.near_duplicates(df, 3, 85).collect()} == {0}
+    assert placed and all(n == classes for n, classes in placed)
+
+
+def test_stored_tables_leave_no_shuffled_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        return {name for i in range(files.size())
+                if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffled()
+    out = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    deadline = time.monotonic() + 20
+    while (left := shuffled() - before) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not left
+    assert out.count() == 7
+
+
 def test_ledger_counts(docs):
     want = []
     for i, text, _ in ROWS:
